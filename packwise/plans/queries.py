@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packwise.functions.numeric import DEFAULT_PACK
+from packwise.functions.scores import score_issue
+from packwise.functions.text import key_text
 from packwise.operators import allocation, reports, sales_reports
+from packwise.operators import edits as edit_ops
+from packwise.session import new_work_path
+from packwise.sources import catalog as catalog_src
+from packwise.sources import export as export_src
 from packwise.plans.inputs import PlanningInputs
 from packwise.sources import budget as budget_src
 from packwise.sources import sales as sales_src
@@ -349,4 +355,82 @@ def plan_vs_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_reports.plan_vs_history(_plan(inp), _ingest(inp)[2], markets_frame(spark, inp.markets))
 
 
+
+# -------------------------------------------------------------------- edits
+
+
+def parse_score_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct submitted edit with its validity and value."""
+    return edit_ops.parse_score_edits(PlanningInputs(spark, data_dir).edits())
+
+
+def orphan_score_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits naming an unknown market or SKU."""
+    inp = PlanningInputs(spark, data_dir)
+    return edit_ops.orphan_score_edits(inp.edits(), inp.clean_catalog(), markets_frame(spark, inp.markets))
+
+
+def score_edit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily valid, invalid and clearing edits per market text."""
+    return edit_ops.score_edit_summary(parse_score_edits(spark, data_dir))
+
+
+def catalog_score_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored catalog scores that are not numbers or lie outside 0..10."""
+    inp = PlanningInputs(spark, data_dir)
+    raw = inp.catalog_raw()
+    entries = [
+        F.struct(F.lit(m.market).alias("market"), F.col(m.score_column).cast("string").alias("raw"))
+        for m in inp.markets
+        if m.score_column in raw.columns
+    ]
+    cells = raw.select(F.col("row_ord").cast("long"), key_text("sku").alias("sku"), F.inline(F.array(*entries)))
+    return cells.withColumn("issue", score_issue("raw")).where(F.col("issue").isNotNull())
+
+
+def _reallocated(inp: PlanningInputs) -> DataFrame:
+    return edit_ops.reallocate_after_edits(inp.scores_long(), inp.budget_long(), inp.edits())
+
+
+def reallocate_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole plan recomputed after applying buyers' edits."""
+    return _reallocated(PlanningInputs(spark, data_dir))
+
+
+def coverage_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage per division and market after buyers' edits."""
+    inp = PlanningInputs(spark, data_dir)
+    return reports.coverage_after_edits(_plan_with_catalog(inp, _reallocated(inp)))
+
+
+def export_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current plan as a wide catalog, SKU first."""
+    inp = PlanningInputs(spark, data_dir)
+    return export_src.export_frame(inp.clean_catalog(), _reallocated(inp), inp.markets)
+
+
+def resume_plan_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the export, read it back as the catalog and recompute the plan."""
+    inp = PlanningInputs(spark, data_dir)
+    path = export_src.write_table(export_plan(spark, data_dir), new_work_path(spark, "export"))
+    return resume_from(spark, path, inp.budget_long(), inp.markets)
+
+
+def resume_from(spark: SparkSession, export_path: str, budget_long: DataFrame, markets) -> DataFrame:
+    """Plan recomputed from a written export, beside the units it stored."""
+    exported = export_src.read_export(spark, export_path)
+    long = catalog_src.scores_long(catalog_src.clean_catalog(exported, markets), markets)
+    plan = allocation.allocate(long, budget_long)
+    stored = long.select("sku", "market", F.col("units").alias("stored_units"))
+    return plan.join(stored, ["sku", "market"]).select(
+        "division", "sku", "market", "row_ord", "score", "units", "stored_units"
+    )
+
+
+def plan_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-by-day unit changes as the edit log is replayed."""
+    inp = PlanningInputs(spark, data_dir)
+    return edit_ops.plan_change_log(inp.scores_long(), inp.budget_long(), inp.edits())
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]

@@ -1,0 +1,159 @@
+"""DuckDB SQL stating what some planning queries return.
+
+Each constant is a complete query over the raw input tables, registered as
+views under their table names (catalog_skus, budget_rows, market_list,
+sales_csv, score_edits).  Tests run them in DuckDB and compare the result
+with the Spark query of the same name.  The shared steps -- the clean
+catalog, the long scores and the long budget -- are common table
+expressions written once below.
+"""
+
+# Score text that counts as a number: trimmed ASCII decimal with optional
+# sign, point and exponent.
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+_MARKETS = (("GT", "gt"), ("ES", "es"), ("RD", "rd"), ("HN TGU", "hn_tgu"), ("HN SPS", "hn_sps"))
+
+_TRIM = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+CLEAN_CATALOG_CTE = (
+    """
+norm AS (
+  SELECT CAST(row_ord AS BIGINT) AS row_ord,
+         coalesce(CAST(sku AS VARCHAR), 'nan') AS sku,
+         coalesce(CAST(style AS VARCHAR), 'nan') AS style,
+         division, """
+    + ", ".join(
+        f"CASE WHEN regexp_matches(score_{m}, '{_NUMBER}') "
+        f"THEN TRY_CAST(trim(score_{m}, {_TRIM}) AS DOUBLE) END AS score_{m}, "
+        f"coalesce(units_{m}, 0) AS units_{m}"
+        for _, m in _MARKETS
+    )
+    + """
+  FROM catalog_skus
+),
+clean AS (
+  SELECT n.* FROM norm n
+  JOIN (SELECT sku, min(row_ord) AS row_ord FROM norm GROUP BY sku) f USING (sku, row_ord)
+),
+scores AS ("""
+    + " UNION ALL ".join(
+        f"SELECT row_ord, sku, style, division, '{code}' AS market, score_{m} AS score, units_{m} AS units FROM clean"
+        for code, m in _MARKETS
+    )
+    + ")"
+)
+
+BUDGET_CTE = (
+    """
+body AS (SELECT * FROM budget_rows
+         WHERE row_ord < (SELECT max(row_ord) FROM budget_rows) AND division IS NOT NULL),
+kept AS (SELECT b.* FROM body b
+         JOIN (SELECT division, min(row_ord) AS row_ord FROM body GROUP BY division) f USING (division, row_ord)),
+budget AS ("""
+    + " UNION ALL ".join(
+        f"SELECT division, '{code}' AS market, row_ord, {m} AS raw_units, "
+        f"CAST(coalesce(ceil({m} / 12) * 12, 0) AS BIGINT) AS units FROM kept"
+        for code, m in _MARKETS
+    )
+    + ")"
+)
+
+PLAN_CTE = """
+w AS (
+  SELECT s.*, CAST(coalesce(CAST(score AS DECIMAL(38,6)) * 1000000, 0) AS HUGEINT) AS wt FROM scores s
+),
+g AS (SELECT division, market, sum(wt) AS total FROM w GROUP BY division, market),
+q AS (
+  SELECT w.*, g.total, CAST(coalesce(b.units // 12, 0) AS HUGEINT) AS packs
+  FROM w JOIN g USING (division, market) LEFT JOIN budget b USING (division, market)
+),
+q2 AS (
+  SELECT q.*,
+         CASE WHEN total > 0 THEN (wt * packs) // total ELSE 0 END AS base,
+         CASE WHEN total > 0 THEN (wt * packs) % total END AS rem
+  FROM q
+),
+r AS (
+  SELECT q2.*, packs - sum(base) OVER (PARTITION BY division, market) AS spare,
+         row_number() OVER (PARTITION BY division, market ORDER BY rem DESC, row_ord) AS rk
+  FROM q2
+),
+plan AS (
+  SELECT division, sku, market, row_ord, score,
+         CAST(12 * (base + CASE WHEN total > 0 AND rk <= spare THEN 1 ELSE 0 END) AS BIGINT) AS units
+  FROM r
+)"""
+
+ALLOCATE_PURCHASE_PLAN_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}, {BUDGET_CTE}, {PLAN_CTE}
+SELECT division, sku, market, row_ord, score, units FROM plan
+"""
+
+LOAD_BUDGET_SQL = f"""
+WITH {BUDGET_CTE}
+SELECT division, market, CAST(row_ord AS BIGINT) AS row_ord, raw_units, units FROM budget
+"""
+
+CATALOG_SCORES_LONG_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}
+SELECT s.row_ord, s.sku, s.style, s.division, s.market, CAST(m.market_ord AS INTEGER) AS market_ord,
+       s.score, CAST(s.units AS BIGINT) AS units
+FROM scores s JOIN market_list m USING (market)
+"""
+
+PURCHASE_STATUS_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}, {BUDGET_CTE}, {PLAN_CTE}
+SELECT division, """ + ", ".join(
+    f"CAST(sum(CASE WHEN market = '{code}' THEN units ELSE 0 END) AS BIGINT) AS {m}" for code, m in _MARKETS
+) + """, CAST(sum(units) AS BIGINT) AS total
+FROM plan GROUP BY division
+"""
+
+SCORE_TOTALS_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}
+SELECT division, market, coalesce(sum(score), 0.0) AS total_score,
+       CAST(count(score) AS BIGINT) AS graded, CAST(count(*) AS BIGINT) AS skus
+FROM scores GROUP BY division, market
+"""
+
+GRADED_COVERAGE_SQL = f"""
+WITH {CLEAN_CATALOG_CTE},
+levels AS (
+  SELECT division, market, count(DISTINCT style) FILTER (WHERE score IS NOT NULL) AS gs,
+         count(DISTINCT sku) FILTER (WHERE score IS NOT NULL) AS gk,
+         count(DISTINCT style) AS st, count(DISTINCT sku) AS sk
+  FROM scores GROUP BY division, market
+  UNION ALL
+  SELECT NULL, market, count(DISTINCT style) FILTER (WHERE score IS NOT NULL),
+         count(DISTINCT sku) FILTER (WHERE score IS NOT NULL), count(DISTINCT style), count(DISTINCT sku)
+  FROM scores GROUP BY market
+)
+SELECT division, market, CAST(gs AS BIGINT) AS graded_styles, CAST(gk AS BIGINT) AS graded_skus,
+       CAST(st - gs AS BIGINT) AS remaining_styles, CAST(sk - gk AS BIGINT) AS remaining_skus
+FROM levels
+"""
+
+PARSE_SCORE_EDITS_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (edit_seq) * FROM score_edits ORDER BY edit_seq),
+v AS (
+  SELECT d.*, CASE WHEN regexp_matches(score_text, '{_NUMBER}')
+                   THEN TRY_CAST(trim(score_text, {_TRIM}) AS DOUBLE) END AS value
+  FROM d
+)
+SELECT edit_seq, sku, market, score_text, submitted_at,
+       (score_text IS NULL OR score_text = '' OR coalesce(value BETWEEN 0 AND 10, false)) AS valid,
+       (score_text IS NULL OR score_text = '') AS cleared,
+       CASE WHEN value BETWEEN 0 AND 10 THEN value END AS score
+FROM v
+"""
+
+QUERIES = {
+    "allocate_purchase_plan": ALLOCATE_PURCHASE_PLAN_SQL,
+    "load_budget": LOAD_BUDGET_SQL,
+    "catalog_scores_long": CATALOG_SCORES_LONG_SQL,
+    "purchase_status": PURCHASE_STATUS_SQL,
+    "score_totals": SCORE_TOTALS_SQL,
+    "graded_coverage": GRADED_COVERAGE_SQL,
+    "parse_score_edits": PARSE_SCORE_EDITS_SQL,
+}
