@@ -56,6 +56,11 @@ class BatchTables:
         row = self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self._path(COMMITS))
 
+    def read_attempt(self, name: str, batch_id: int, attempt: str) -> DataFrame:
+        """The rows one attempt appended (before or after its commit)."""
+        rows = self.spark.read.parquet(self._path(name))
+        return rows.where((F.col("_batch") == batch_id) & (F.col("_attempt") == attempt)).drop("_batch", "_attempt")
+
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """Committed rows of a table, with ``_batch`` kept for ordering."""
         if not self._exists(name):

@@ -14,6 +14,8 @@ groups whose scores changed and rewrites the plan table as a new version.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,13 +61,17 @@ PLAN_SCHEMA = T.StructType(
 )
 
 
-def read_edit_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The edit log as a stream of Parquet files, oldest first."""
+def read_edit_stream(
+    spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_trigger: int = 1
+) -> DataFrame:
+    """The edit log as a stream of the Parquet files landing in ``folder``
+    whose names match ``pattern``, oldest first."""
     return (
         spark.readStream.schema(EDIT_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("latestFirst", "false")
-        .parquet(path)
+        .option("pathGlobFilter", pattern)
+        .parquet(folder)
     )
 
 
@@ -110,11 +116,12 @@ def current_from_changelog(tables: BatchTables) -> DataFrame:
 
 def run_score_edit_stream(
     spark: SparkSession,
-    edits_path: str,
+    edits_folder: str,
     clean_catalog: DataFrame,
     markets,
     output_dir: str,
     checkpoint: str,
+    pattern: str = "*.parquet",
     files_per_trigger: int = 1,
 ) -> DataFrame:
     """Run the current-scores stream until all available edits are processed.
@@ -134,7 +141,7 @@ def run_score_edit_stream(
         tables.append("latest", batch, batch_id, attempt)
         tables.commit(batch_id, attempt)
 
-    updates = latest_edit_updates(read_edit_stream(spark, edits_path, files_per_trigger), keys)
+    updates = latest_edit_updates(read_edit_stream(spark, edits_folder, pattern, files_per_trigger), keys)
     query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -148,12 +155,13 @@ def run_score_edit_stream(
 
 def run_plan_refresh_stream(
     spark: SparkSession,
-    edits_path: str,
+    edits_folder: str,
     scores: DataFrame,
     budget_long: DataFrame,
     output_dir: str,
     checkpoint: str,
     pack: int = DEFAULT_PACK,
+    pattern: str = "*.parquet",
     files_per_trigger: int = 1,
 ) -> DataFrame:
     """Keep the plan current while edits stream in.
@@ -177,8 +185,10 @@ def run_plan_refresh_stream(
         if tables.is_committed(batch_id):
             return
         attempt = tables.new_attempt()
-        batch = batch.persist()
         tables.append("latest", batch, batch_id, attempt)
+        # Re-read this attempt's rows so their lineage is independent of the
+        # catalog they are joined with below.
+        batch = tables.read_attempt("latest", batch_id, attempt)
         current = current_from_changelog(tables).unionByName(
             # this batch's changes are not committed yet; they win over older ones
             current_from_batch(batch)
@@ -202,9 +212,10 @@ def run_plan_refresh_stream(
             plan = kept.unionByName(fresh.select(*PLAN_SCHEMA.fieldNames()))
         tables.append("plan", plan.select(*PLAN_SCHEMA.fieldNames()), batch_id, attempt)
         tables.commit(batch_id, attempt)
-        batch.unpersist()
 
-    updates = latest_edit_updates(read_edit_stream(spark, edits_path, files_per_trigger), keys.select("sku", "market"))
+    updates = latest_edit_updates(
+        read_edit_stream(spark, edits_folder, pattern, files_per_trigger), keys.select("sku", "market")
+    )
     query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -239,7 +250,13 @@ def stream_score_edits_query(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = PlanningInputs(spark, data_dir)
     out = new_work_path(spark, "stream-score-edits")
     return run_score_edit_stream(
-        spark, table_path(data_dir, "score_edits"), inp.clean_catalog(), inp.markets, f"{out}/tables", f"{out}/checkpoint"
+        spark,
+        data_dir,
+        inp.clean_catalog(),
+        inp.markets,
+        f"{out}/tables",
+        f"{out}/checkpoint",
+        pattern=os.path.basename(table_path(data_dir, "score_edits")),
     )
 
 
@@ -250,9 +267,10 @@ def stream_plan_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_path(spark, "stream-plan-refresh")
     return run_plan_refresh_stream(
         spark,
-        table_path(data_dir, "score_edits"),
+        data_dir,
         inp.scores_long(),
         inp.budget_long(),
         f"{out}/tables",
         f"{out}/checkpoint",
+        pattern=os.path.basename(table_path(data_dir, "score_edits")),
     ).select(*PLAN_SCHEMA.fieldNames())

@@ -12,6 +12,8 @@ checkpoint without counting a file twice.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,8 +41,16 @@ MONTHLY_SCHEMA = T.StructType(
 )
 
 
-def read_sales_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+def read_sales_stream(
+    spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_trigger: int = 1
+) -> DataFrame:
+    """Sales lines as a stream of the Parquet files landing in ``folder``."""
+    return (
+        spark.readStream.schema(LINE_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("pathGlobFilter", pattern)
+        .parquet(folder)
+    )
 
 
 def monthly_from_tables(tables: BatchTables) -> DataFrame:
@@ -53,7 +63,12 @@ def rejects_from_tables(tables: BatchTables) -> DataFrame:
 
 
 def run_sales_stream(
-    spark: SparkSession, landing_path: str, output_dir: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession,
+    landing_folder: str,
+    output_dir: str,
+    checkpoint: str,
+    pattern: str = "*.parquet",
+    files_per_trigger: int = 1,
 ) -> tuple[DataFrame, DataFrame]:
     """Process all landed files; returns (monthly sales, rejects)."""
     tables = BatchTables(spark, output_dir)
@@ -75,7 +90,7 @@ def run_sales_stream(
         fresh.unpersist()
 
     query = (
-        read_sales_stream(spark, landing_path, files_per_trigger)
+        read_sales_stream(spark, landing_folder, pattern, files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
@@ -89,5 +104,6 @@ def stream_sales_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sales line table once through the ingest job (fresh
     checkpoint and output) and return the monthly sales."""
     out = new_work_path(spark, "stream-sales")
-    monthly, _ = run_sales_stream(spark, table_path(data_dir, "sales_csv"), f"{out}/tables", f"{out}/checkpoint")
+    pattern = os.path.basename(table_path(data_dir, "sales_csv"))
+    monthly, _ = run_sales_stream(spark, data_dir, f"{out}/tables", f"{out}/checkpoint", pattern=pattern)
     return monthly
