@@ -71,6 +71,7 @@ def read_edit_stream(
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("latestFirst", "false")
         .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
         .parquet(folder)
     )
 

@@ -49,6 +49,7 @@ def read_sales_stream(
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
         .parquet(folder)
     )
 
