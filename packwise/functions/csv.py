@@ -29,14 +29,18 @@ def csv_fields(line: Column | str) -> Column:
 
     Empty fields are kept as empty strings, so ``a,,b`` has three fields.
     """
-    raw = F.split(_col(line), _SEPARATOR, -1)
-    return F.transform(
-        raw,
+    text = _col(line)
+    # The quote-aware pattern scans ahead to the end of the line at every
+    # comma, and unquoting runs per field, so both are used only on lines
+    # that contain a quote; other lines take a plain split.
+    quoted = F.transform(
+        F.split(text, _SEPARATOR, -1),
         lambda f: F.when(
             f.rlike(r'^".*"$') & (F.length(f) >= 2),
             F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
 
 
 def field_by_name(fields: Column | str, header: Column | str, name: str) -> Column:

@@ -19,12 +19,14 @@ ROW_SCHEMA = T.StructType(
 )
 
 
+def as_rows(groups):
+    return [(g, i, None if s is None else float(s)) for g, (_, scores) in groups.items() for i, s in enumerate(scores)]
+
+
 def run(spark, groups, **kw):
     """groups: {name: (raw_budget, [scores])} -> {name: [units in row order]}"""
-    rows, budgets = [], []
-    for g, (budget, scores) in groups.items():
-        budgets.append((g, float(budget) if budget is not None else None))
-        rows += [(g, i, s) for i, s in enumerate(scores)]
+    rows = as_rows(groups)
+    budgets = [(g, float(budget)) for g, (budget, _) in groups.items()]
     df = spark.createDataFrame(rows, ROW_SCHEMA).withColumn("wt", score_weight_micros("score"))
     b = spark.createDataFrame(budgets, "g string, raw double")
     packs = b.select("g", (round_up_to_pack("raw") / 12).cast("long").alias("packs"))
@@ -113,9 +115,7 @@ def test_bucketed_ordering_equals_plain_window(spark):
 
 def test_breakdown_ranks_and_units(spark):
     groups = random_groups(3, n_groups=6)
-    rows = []
-    for g, (budget, scores) in groups.items():
-        rows += [(g, i, s) for i, s in enumerate(scores)]
+    rows = as_rows(groups)
     df = spark.createDataFrame(rows, ROW_SCHEMA).withColumn("wt", score_weight_micros("score"))
     packs = spark.createDataFrame([(g, -(-b // 12)) for g, (b, _) in groups.items()], "g string, packs long")
     plain = {(r.g, r.row_ord): r.units for r in apportion(df, packs, ["g"]).collect()}
@@ -135,9 +135,7 @@ def test_breakdown_ranks_and_units(spark):
 
 def test_repartitioning_changes_nothing(spark):
     groups = random_groups(5)
-    rows = []
-    for g, (budget, scores) in groups.items():
-        rows += [(g, i, s) for i, s in enumerate(scores)]
+    rows = as_rows(groups)
     df = spark.createDataFrame(rows, ROW_SCHEMA).withColumn("wt", score_weight_micros("score"))
     packs = spark.createDataFrame([(g, -(-b // 12)) for g, (b, _) in groups.items()], "g string, packs long")
     a = {(r.g, r.row_ord): r.units for r in apportion(df, packs, ["g"]).collect()}
