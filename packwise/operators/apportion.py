@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from packwise.session import checkpoint_dir
+
 DEC = "decimal(38,0)"
 
 # Buckets used to split a group before ordering rows inside it.  Each bucket
@@ -89,6 +91,7 @@ def kth_smallest(
     window_limit: int = DEFAULT_WINDOW_LIMIT,
     buckets: int = DEFAULT_BUCKETS,
     accuracy: int = DEFAULT_ACCURACY,
+    largest: int | None = None,
 ) -> DataFrame:
     """Exact k-th smallest ``key`` per partition, for a per-partition ``k``.
 
@@ -105,6 +108,8 @@ def kth_smallest(
         .where(F.col("_pos") == F.col(k))
         .select(*part_cols, F.col(key).alias("kth"))
     )
+    if largest is not None and largest <= window_limit:
+        return direct
     large = df.where(F.col(size) > window_limit)
     return direct.unionByName(_kth_bucketed(large, part_cols, key, k, buckets, accuracy))
 
@@ -118,6 +123,7 @@ def exact_rank(
     window_limit: int = DEFAULT_WINDOW_LIMIT,
     buckets: int = DEFAULT_BUCKETS,
     accuracy: int = DEFAULT_ACCURACY,
+    largest: int | None = None,
 ) -> DataFrame:
     """1-based rank of ``key`` (ascending, unique within a partition).
 
@@ -128,6 +134,8 @@ def exact_rank(
     """
     small = df.where(F.col(size) <= window_limit)
     direct = small.withColumn(rank_col, F.row_number().over(Window.partitionBy(*part_cols).orderBy(key)).cast("long"))
+    if largest is not None and largest <= window_limit:
+        return direct
     large = df.where(F.col(size) > window_limit)
     b = _bucketed(large, part_cols, key, buckets, accuracy)
     offsets = _bucket_offsets(b, part_cols).select(*part_cols, "_bucket", "_before")
@@ -192,6 +200,23 @@ def weight_classes(rows: DataFrame, packs: DataFrame, group_cols: list[str]) ->
     )
 
 
+def materialized_classes(rows: DataFrame, packs: DataFrame, group_cols: list[str]) -> tuple[DataFrame, int, int]:
+    """The weight-class table written to the checkpoint folder, with the
+    largest tied class at a cut-off and the largest remainder class.
+
+    The class table is small (one row per distinct weight of a group) and is
+    read several times, so it is computed once and its lineage cut; the two
+    sizes let the plan skip the bucketed ordering when no class needs it.
+    """
+    checkpoint_dir(rows.sparkSession)
+    classes = weight_classes(rows, packs, group_cols).checkpoint(eager=True)
+    sizes = classes.agg(
+        F.max(F.when(F.col("status") == "cut", F.col("rem_rows"))).alias("cut"),
+        F.max("rem_rows").alias("any"),
+    ).first()
+    return classes, int(sizes["cut"] or 0), int(sizes["any"] or 0)
+
+
 def apportion(
     rows: DataFrame,
     packs: DataFrame,
@@ -208,7 +233,7 @@ def apportion(
     value).  ``packs`` carries group_cols + ``packs``.  Returns ``rows`` plus
     ``units`` = pack * (floor + spare pack), 0 when the group's weight is 0.
     """
-    classes = weight_classes(rows, packs, group_cols)
+    classes, largest_cut, _ = materialized_classes(rows, packs, group_cols)
     tied = rows.join(
         classes.where(F.col("status") == "cut").select(*group_cols, "wt", "k_cut", "rem_rows"),
         group_cols + ["wt"],
@@ -221,6 +246,7 @@ def apportion(
         "rem_rows",
         window_limit=window_limit,
         buckets=buckets,
+        largest=largest_cut,
     )
     info = classes.select(*group_cols, "wt", "base", "status").join(
         cut.withColumnRenamed("kth", "_cut_ord"), group_cols, "left"
@@ -252,13 +278,20 @@ def apportion_breakdown(
     is 0), base, rank (by remainder descending, then order key; null when the
     total is 0), extra and units.
     """
-    classes = weight_classes(rows, packs, group_cols)
+    classes, _, largest_class = materialized_classes(rows, packs, group_cols)
     joined = rows.join(
         classes.select(*group_cols, "wt", "total_weight", "packs", "base", "rem", "spare", "rem_before", "rem_rows"),
         group_cols + ["wt"],
     )
     ranked = exact_rank(
-        joined, group_cols + ["rem"], order_col, "rem_rows", "_rank_in_rem", window_limit=window_limit, buckets=buckets
+        joined,
+        group_cols + ["rem"],
+        order_col,
+        "rem_rows",
+        "_rank_in_rem",
+        window_limit=window_limit,
+        buckets=buckets,
+        largest=largest_class,
     ).drop("rem_rows")
     positive = F.col("total_weight") > 0
     rank = F.when(positive, F.col("rem_before") + F.col("_rank_in_rem")).cast("long")
