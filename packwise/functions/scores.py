@@ -82,12 +82,15 @@ def score_issue(text: Column | str) -> Column:
 
 
 def score_weight_micros(score: Column | str) -> Column:
-    """Integer weight of a score: rounded half up to six decimals, times 10^6.
+    """Integer weight of a score as ``long``: rounded half up to six
+    decimals, times 10^6.
 
     Null counts as 0.  The cast to decimal(38,6) rounds half up on the
-    score's shortest decimal form, so the weights and every product and
-    remainder built from them are exact.
+    score's shortest decimal form, so the weight is exact; a score too large
+    for a long weight (above about 9.2e12) fails the job rather than wrap.
+    Products and remainders built from weights are computed in
+    decimal(38,0).
     """
     s = _col(score)
-    micros = (s.cast("decimal(38,6)") * F.lit(1000000)).cast("decimal(38,0)")
-    return F.coalesce(micros, F.lit(0).cast("decimal(38,0)"))
+    micros = (s.cast("decimal(38,6)") * F.lit(1000000)).cast("decimal(38,0)").cast("long")
+    return F.coalesce(micros, F.lit(0).cast("long"))

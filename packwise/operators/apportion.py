@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from packwise.session import checkpoint_dir
+from packwise.session import materialize
 
 DEC = "decimal(38,0)"
 
@@ -152,7 +152,7 @@ def weight_classes(rows: DataFrame, packs: DataFrame, group_cols: list[str]) ->
     """Collapse rows into (group, weight) classes with their floor, remainder
     and cut-off status.
 
-    ``rows``: group_cols + ``wt`` (decimal(38,0) weight).  ``packs``:
+    ``rows``: group_cols + ``wt`` (long integer weight).  ``packs``:
     group_cols + ``packs`` (long).  Groups without a packs row get 0 packs.
 
     Returns group_cols + wt, n, total_weight, packs, base, rem, spare,
@@ -169,12 +169,12 @@ def weight_classes(rows: DataFrame, packs: DataFrame, group_cols: list[str]) ->
     c = (
         classes.join(packs.select(*group_cols, "packs"), group_cols, "left")
         .withColumn("packs", F.coalesce(F.col("packs"), F.lit(0)).cast("long"))
-        .withColumn("total_weight", F.sum(F.col("wt") * F.col("n")).over(g).cast(DEC))
+        .withColumn("total_weight", F.sum(F.col("wt").cast(DEC) * F.col("n").cast(DEC)).over(g).cast(DEC))
     )
     positive = F.col("total_weight") > 0
     # Exact integer floor and remainder of wt * packs / total_weight.
     c = (
-        c.withColumn("_num", (F.col("wt") * F.col("packs").cast(DEC)).cast(DEC))
+        c.withColumn("_num", (F.col("wt").cast(DEC) * F.col("packs").cast(DEC)).cast(DEC))
         .withColumn("base", F.when(positive, F.expr("_num div total_weight")).otherwise(F.lit(0)).cast("long"))
         .withColumn("rem", F.when(positive, F.col("_num") % F.col("total_weight")).cast(DEC))
         .drop("_num")
@@ -208,8 +208,7 @@ def materialized_classes(rows: DataFrame, packs: DataFrame, group_cols: list[str
     read several times, so it is computed once and its lineage cut; the two
     sizes let the plan skip the bucketed ordering when no class needs it.
     """
-    checkpoint_dir(rows.sparkSession)
-    classes = weight_classes(rows, packs, group_cols).checkpoint(eager=True)
+    classes = materialize(weight_classes(rows, packs, group_cols), "weight-classes")
     sizes = classes.agg(
         F.max(F.when(F.col("status") == "cut", F.col("rem_rows"))).alias("cut"),
         F.max("rem_rows").alias("any"),
@@ -228,7 +227,7 @@ def apportion(
 ) -> DataFrame:
     """Split each group's packs across its rows by largest remainder.
 
-    ``rows`` must carry group_cols, ``wt`` (decimal(38,0) weight, 0 for
+    ``rows`` must carry group_cols, ``wt`` (long integer weight, 0 for
     ungraded) and ``order_col`` (unique within a group; ties go to the lower
     value).  ``packs`` carries group_cols + ``packs``.  Returns ``rows`` plus
     ``units`` = pack * (floor + spare pack), 0 when the group's weight is 0.
@@ -297,7 +296,7 @@ def apportion_breakdown(
     rank = F.when(positive, F.col("rem_before") + F.col("_rank_in_rem")).cast("long")
     quota = F.when(
         positive,
-        (F.col("wt") * F.col("packs").cast(DEC)).cast("double") / F.col("total_weight").cast("double"),
+        (F.col("wt").cast(DEC) * F.col("packs").cast(DEC)).cast("double") / F.col("total_weight").cast("double"),
     ).otherwise(F.lit(0.0))
     extra = F.when(positive & (rank <= F.col("spare")), F.lit(1)).otherwise(F.lit(0))
     return (

@@ -15,6 +15,7 @@ from packwise.functions.numeric import DEFAULT_PACK
 from packwise.functions.scores import parse_score, score_weight_micros
 from packwise.operators.allocation import GROUP, allocate, budget_packs
 from packwise.operators.apportion import apportion
+from packwise.session import materialize
 
 EDIT_COLUMNS = ["edit_seq", "sku", "market", "score_text", "submitted_at"]
 
@@ -135,13 +136,18 @@ def plan_change_log(
     ).withColumn("_until", F.lead("day").over(by_day))
     touched = daily.select("day", "division", "market").distinct()
 
-    group_rows = scores_long.select("division", "sku", "market", "row_ord", "score").join(touched, GROUP)
+    # Weights are computed before rows are repeated over days.
+    group_rows = scores_long.select(
+        "division", "sku", "market", "row_ord", "score", score_weight_micros("score").alias("wt")
+    ).join(touched, GROUP)
+    new_score = parse_score(F.col("_asof.score_text"))["score"]
     st = states.select(
         "sku",
         "market",
         F.col("day").alias("_from"),
         "_until",
-        parse_score(F.col("_asof.score_text"))["score"].alias("_new"),
+        new_score.alias("_new"),
+        score_weight_micros(new_score).alias("_new_wt"),
     )
     cond = [
         group_rows.sku == st.sku,
@@ -149,18 +155,19 @@ def plan_change_log(
         st._from <= group_rows.day,
         st._until.isNull() | (group_rows.day < st._until),
     ]
-    asof = (
-        group_rows.join(st, cond, "left")
-        .select(
-            group_rows.day,
-            group_rows.division,
-            group_rows.sku,
-            group_rows.market,
-            group_rows.row_ord,
-            F.when(st._from.isNotNull(), st._new).otherwise(group_rows.score).alias("score"),
-        )
-        .withColumn("wt", score_weight_micros("score"))
+    asof = group_rows.join(st, cond, "left").select(
+        group_rows.day,
+        group_rows.division,
+        group_rows.sku,
+        group_rows.market,
+        group_rows.row_ord,
+        F.when(st._from.isNotNull(), st._new).otherwise(group_rows.score).alias("score"),
+        F.when(st._from.isNotNull(), st._new_wt).otherwise(group_rows.wt).alias("wt"),
     )
+    # The join above repeats each group's rows once per edit day, so its
+    # output is far larger than its input; spread it by group before use.
+    parallelism = asof.sparkSession.sparkContext.defaultParallelism
+    asof = materialize(asof.repartition(parallelism, "day", "division", "market"), "replayed-rows")
     packs = budget_packs(budget_long, pack).join(touched, GROUP)
     after = apportion(asof, packs, ["day", *GROUP], order_col="row_ord", pack=pack)
     initial = allocate(scores_long, budget_long, pack=pack).select("sku", "market", F.col("units").alias("_units0"))

@@ -51,6 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(current)
         return current
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -72,3 +74,17 @@ def new_work_path(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of Parquet tables."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it
+    back, cutting its lineage.
+
+    Used where an intermediate result feeds several branches of a plan: it
+    is computed once, survives executor loss (the files are on shared
+    storage), and is read back columnar with column pruning.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

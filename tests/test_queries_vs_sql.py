@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from packwise.plans import queries as q
-from packwise.plans import reference_sql
+from packwise.plans import query_sql
 
 TABLES = ["catalog_skus", "budget_rows", "market_list", "sales_csv", "score_edits"]
 
@@ -19,12 +19,12 @@ def normalized(rows):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(reference_sql.QUERIES))
+@pytest.mark.parametrize("name", sorted(query_sql.QUERIES))
 def test_query_matches_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    expected = normalized(con.execute(reference_sql.QUERIES[name]).fetchall())
+    expected = normalized(con.execute(query_sql.QUERIES[name]).fetchall())
     got = normalized(tuple(r) for r in getattr(q, name)(spark, data_dir).collect())
     assert got == expected
