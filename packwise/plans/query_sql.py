@@ -148,6 +148,124 @@ SELECT edit_seq, sku, market, score_text, submitted_at,
 FROM v
 """
 
+CATALOG_QUARANTINE_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}
+SELECT n.row_ord, n.sku, f.kept AS kept_row_ord, 'repeated_sku' AS reason
+FROM norm n JOIN (SELECT sku, min(row_ord) AS kept FROM norm GROUP BY sku) f USING (sku)
+WHERE n.row_ord <> f.kept
+"""
+
+LIST_DIVISIONS_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}
+SELECT division, CAST(row_number() OVER (ORDER BY division) AS BIGINT) AS position
+FROM (SELECT DISTINCT division FROM clean)
+"""
+
+AVAILABLE_COUNTS_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}
+SELECT division, CAST(count(DISTINCT style) AS BIGINT) AS styles, CAST(count(DISTINCT sku) AS BIGINT) AS skus
+FROM clean GROUP BY division
+UNION ALL
+SELECT NULL, CAST(count(DISTINCT style) AS BIGINT), CAST(count(DISTINCT sku) AS BIGINT) FROM clean
+"""
+
+SELECTED_COVERAGE_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}, {BUDGET_CTE}, {PLAN_CTE},
+p AS (SELECT plan.*, c.style FROM plan JOIN clean c USING (sku))
+SELECT division, market,
+       CAST(count(DISTINCT style) FILTER (WHERE units > 0) AS BIGINT) AS selected_styles,
+       CAST(count(DISTINCT sku) FILTER (WHERE units > 0) AS BIGINT) AS selected_skus,
+       CAST(count(DISTINCT style) AS BIGINT) AS available_styles,
+       CAST(count(DISTINCT sku) AS BIGINT) AS available_skus
+FROM p GROUP BY division, market
+UNION ALL
+SELECT NULL, market,
+       CAST(count(DISTINCT style) FILTER (WHERE units > 0) AS BIGINT),
+       CAST(count(DISTINCT sku) FILTER (WHERE units > 0) AS BIGINT),
+       CAST(count(DISTINCT style) AS BIGINT), CAST(count(DISTINCT sku) AS BIGINT)
+FROM p GROUP BY market
+"""
+
+SUGGESTION_MATRIX_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}, {BUDGET_CTE}, {PLAN_CTE}
+SELECT sku, division, """ + ", ".join(
+    f"CAST(sum(CASE WHEN market = '{code}' THEN units ELSE 0 END) AS BIGINT) AS {m}" for code, m in _MARKETS
+) + """, CAST(sum(units) AS BIGINT) AS total
+FROM plan GROUP BY sku, division
+"""
+
+BUDGET_SUMMARY_SQL = f"""
+WITH {BUDGET_CTE},
+wide AS (
+  SELECT division, """ + ", ".join(
+    f"CAST(sum(CASE WHEN market = '{code}' THEN units ELSE 0 END) AS BIGINT) AS {m}" for code, m in _MARKETS
+) + """, CAST(sum(units) AS BIGINT) AS total
+  FROM budget GROUP BY division
+)
+SELECT *, CAST(row_number() OVER (ORDER BY division) AS BIGINT) AS position FROM wide
+"""
+
+BUDGET_FOOTER_CHECK_SQL = """
+WITH cells AS (""" + " UNION ALL ".join(
+    f"SELECT row_ord, '{code}' AS market, {m} AS raw FROM budget_rows" for code, m in _MARKETS
+) + """),
+top AS (SELECT max(row_ord) AS f FROM budget_rows),
+agg AS (
+  SELECT market, max(raw) FILTER (WHERE row_ord = (SELECT f FROM top)) AS footer_units,
+         sum(raw) FILTER (WHERE row_ord <> (SELECT f FROM top)) AS rows_sum
+  FROM cells GROUP BY market
+)
+SELECT market, footer_units, rows_sum, footer_units - coalesce(rows_sum, 0) AS difference,
+       coalesce(abs(footer_units - coalesce(rows_sum, 0)) < 0.001, false) AS matches
+FROM agg
+"""
+
+SCORE_SHARES_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}
+SELECT division, sku, market, score,
+       coalesce(score / nullif(sum(score) OVER (PARTITION BY division, market), 0), 0.0) AS share
+FROM scores
+"""
+
+ORPHAN_SCORE_EDITS_SQL = f"""
+WITH {CLEAN_CATALOG_CTE},
+d AS (SELECT DISTINCT ON (edit_seq) * FROM score_edits ORDER BY edit_seq)
+SELECT edit_seq, sku, market, score_text,
+       CASE WHEN market NOT IN (SELECT market FROM market_list) THEN 'unknown_market' ELSE 'unknown_sku' END AS reason
+FROM d
+WHERE market NOT IN (SELECT market FROM market_list) OR sku NOT IN (SELECT sku FROM clean)
+"""
+
+SCORE_EDIT_SUMMARY_SQL = f"""
+WITH p AS ({PARSE_SCORE_EDITS_SQL})
+SELECT market, CAST(submitted_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS edits,
+       CAST(count(*) FILTER (WHERE valid) AS BIGINT) AS valid,
+       CAST(count(*) FILTER (WHERE NOT valid) AS BIGINT) AS invalid,
+       CAST(count(*) FILTER (WHERE cleared) AS BIGINT) AS cleared
+FROM p GROUP BY market, CAST(submitted_at AS DATE)
+"""
+
+BUDGET_UTILIZATION_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}, {BUDGET_CTE}, {PLAN_CTE},
+a AS (SELECT division, market, sum(units) AS allocated, count(*) AS skus, count(score) AS graded
+      FROM plan GROUP BY division, market)
+SELECT b.division, b.market, b.units AS budget,
+       CAST(coalesce(a.allocated, 0) AS BIGINT) AS allocated,
+       CAST(b.units - coalesce(a.allocated, 0) AS BIGINT) AS unallocated,
+       CAST(coalesce(a.skus, 0) AS BIGINT) AS skus,
+       CAST(coalesce(a.graded, 0) AS BIGINT) AS graded_skus
+FROM budget b LEFT JOIN a USING (division, market)
+"""
+
+UNALLOCATED_BUDGET_GROUPS_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}, {BUDGET_CTE},
+s AS (SELECT division, market, count(score) AS graded, max(score) AS top FROM scores GROUP BY division, market)
+SELECT b.division, b.market, b.units AS budget,
+       CASE WHEN s.graded IS NULL THEN 'no_skus' WHEN s.graded = 0 THEN 'ungraded' ELSE 'all_zero' END AS reason
+FROM budget b LEFT JOIN s USING (division, market)
+WHERE b.units > 0 AND (s.graded IS NULL OR s.graded = 0 OR s.top = 0)
+"""
+
 QUERIES = {
     "allocate_purchase_plan": ALLOCATE_PURCHASE_PLAN_SQL,
     "load_budget": LOAD_BUDGET_SQL,
@@ -156,4 +274,16 @@ QUERIES = {
     "score_totals": SCORE_TOTALS_SQL,
     "graded_coverage": GRADED_COVERAGE_SQL,
     "parse_score_edits": PARSE_SCORE_EDITS_SQL,
+    "catalog_quarantine": CATALOG_QUARANTINE_SQL,
+    "list_divisions": LIST_DIVISIONS_SQL,
+    "available_counts": AVAILABLE_COUNTS_SQL,
+    "selected_coverage": SELECTED_COVERAGE_SQL,
+    "suggestion_matrix": SUGGESTION_MATRIX_SQL,
+    "budget_summary": BUDGET_SUMMARY_SQL,
+    "budget_footer_check": BUDGET_FOOTER_CHECK_SQL,
+    "score_shares": SCORE_SHARES_SQL,
+    "orphan_score_edits": ORPHAN_SCORE_EDITS_SQL,
+    "score_edit_summary": SCORE_EDIT_SUMMARY_SQL,
+    "budget_utilization": BUDGET_UTILIZATION_SQL,
+    "unallocated_budget_groups": UNALLOCATED_BUDGET_GROUPS_SQL,
 }
