@@ -80,9 +80,8 @@ def run_sales_stream(
         attempt = tables.new_attempt()
         seen = tables.read("seen", SEEN_SCHEMA).select("file_name")
         fresh = batch.join(seen, "file_name", "left_anti").persist()
-        verdicts, bound, _ = sales_src.ingest(fresh)
+        verdicts, _, monthly = sales_src.ingest(fresh)
         verdicts = verdicts.persist()
-        monthly = sales_src.monthly_sales(bound, verdicts)
         tables.append("rejects", verdicts.where(~F.col("accepted")).select("file_name", "reason"), batch_id, attempt)
         tables.append("monthly_parts", monthly, batch_id, attempt)
         tables.append("seen", verdicts.select("file_name"), batch_id, attempt)
