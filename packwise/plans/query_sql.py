@@ -266,6 +266,64 @@ FROM budget b LEFT JOIN s USING (division, market)
 WHERE b.units > 0 AND (s.graded IS NULL OR s.graded = 0 OR s.top = 0)
 """
 
+LIST_STYLES_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}
+SELECT division, style, CAST(row_number() OVER (PARTITION BY division ORDER BY style) AS BIGINT) AS position
+FROM (SELECT DISTINCT division, style FROM clean)
+"""
+
+BUDGET_RANKING_SQL = f"""
+WITH s AS ({BUDGET_SUMMARY_SQL})
+SELECT division, gt, es, rd, hn_tgu, hn_sps, total,
+       CAST(row_number() OVER (ORDER BY total DESC, division) AS BIGINT) AS position
+FROM s
+"""
+
+BUDGET_HEAT_SCALE_SQL = f"""
+WITH {BUDGET_CTE}
+SELECT division, market, units,
+       coalesce(CAST(units - min(units) OVER (PARTITION BY market) AS DOUBLE)
+                / nullif(max(units) OVER (PARTITION BY market) - min(units) OVER (PARTITION BY market), 0), 0.0)
+         AS scaled
+FROM budget
+"""
+
+SELECTED_PLAN_ROWS_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}, {BUDGET_CTE}, {PLAN_CTE}
+SELECT division, sku, market, row_ord, score, units FROM plan WHERE units > 0
+"""
+
+GRADED_PLAN_ROWS_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}, {BUDGET_CTE}, {PLAN_CTE}
+SELECT division, sku, market, row_ord, score, units FROM plan WHERE score IS NOT NULL
+"""
+
+STYLE_PLAN_TOTALS_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}, {BUDGET_CTE}, {PLAN_CTE}
+SELECT c.style, p.market, CAST(sum(p.units) AS BIGINT) AS units,
+       CAST(count(*) FILTER (WHERE p.units > 0) AS BIGINT) AS bought_skus, CAST(count(*) AS BIGINT) AS skus
+FROM plan p JOIN clean c USING (sku)
+GROUP BY c.style, p.market
+"""
+
+PURCHASE_STATUS_HEAT_SCALE_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}, {BUDGET_CTE}, {PLAN_CTE},
+u AS (SELECT division, market, CAST(sum(units) AS BIGINT) AS units FROM plan GROUP BY division, market)
+SELECT division, market, units,
+       coalesce(CAST(units - min(units) OVER (PARTITION BY division) AS DOUBLE)
+                / nullif(max(units) OVER (PARTITION BY division) - min(units) OVER (PARTITION BY division), 0), 0.0)
+         AS scaled
+FROM u
+"""
+
+PLAN_CHANGES_VS_SAVED_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}, {BUDGET_CTE}, {PLAN_CTE}
+SELECT p.division, p.sku, p.market, CAST(s.units AS BIGINT) AS saved_units, p.units AS new_units,
+       CAST(p.units - s.units AS BIGINT) AS change
+FROM plan p JOIN scores s USING (sku, market)
+WHERE p.units <> s.units
+"""
+
 QUERIES = {
     "allocate_purchase_plan": ALLOCATE_PURCHASE_PLAN_SQL,
     "load_budget": LOAD_BUDGET_SQL,
@@ -286,4 +344,12 @@ QUERIES = {
     "score_edit_summary": SCORE_EDIT_SUMMARY_SQL,
     "budget_utilization": BUDGET_UTILIZATION_SQL,
     "unallocated_budget_groups": UNALLOCATED_BUDGET_GROUPS_SQL,
+    "list_styles": LIST_STYLES_SQL,
+    "budget_ranking": BUDGET_RANKING_SQL,
+    "budget_heat_scale": BUDGET_HEAT_SCALE_SQL,
+    "selected_plan_rows": SELECTED_PLAN_ROWS_SQL,
+    "graded_plan_rows": GRADED_PLAN_ROWS_SQL,
+    "style_plan_totals": STYLE_PLAN_TOTALS_SQL,
+    "purchase_status_heat_scale": PURCHASE_STATUS_HEAT_SCALE_SQL,
+    "plan_changes_vs_saved": PLAN_CHANGES_VS_SAVED_SQL,
 }
