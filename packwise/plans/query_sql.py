@@ -22,7 +22,7 @@ norm AS (
   SELECT CAST(row_ord AS BIGINT) AS row_ord,
          coalesce(CAST(sku AS VARCHAR), 'nan') AS sku,
          coalesce(CAST(style AS VARCHAR), 'nan') AS style,
-         division, """
+         division, catalog_group, """
     + ", ".join(
         f"CASE WHEN regexp_matches(score_{m}, '{_NUMBER}') "
         f"THEN TRY_CAST(trim(score_{m}, {_TRIM}) AS DOUBLE) END AS score_{m}, "
@@ -324,6 +324,34 @@ FROM plan p JOIN scores s USING (sku, market)
 WHERE p.units <> s.units
 """
 
+LIST_CATALOG_GROUPS_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}
+SELECT catalog_group, first_row_ord, CAST(row_number() OVER (ORDER BY first_row_ord) AS BIGINT) AS position
+FROM (SELECT catalog_group, min(row_ord) AS first_row_ord FROM clean GROUP BY catalog_group)
+"""
+
+PRODUCT_KEYS_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}
+SELECT row_ord, sku,
+       coalesce(division, 'nan') || '_' || sku || '_' || coalesce(catalog_group, 'nan') AS product_key
+FROM clean
+"""
+
+CATALOG_GROUP_STATUS_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}, {BUDGET_CTE}, {PLAN_CTE}
+SELECT c.catalog_group, p.market, CAST(sum(p.units) AS BIGINT) AS units, CAST(count(*) AS BIGINT) AS skus
+FROM plan p JOIN clean c USING (sku)
+GROUP BY c.catalog_group, p.market
+"""
+
+COVERAGE_PROGRESS_LABELS_SQL = f"""
+WITH g AS ({GRADED_COVERAGE_SQL})
+SELECT division, market,
+       printf('%d calificados, faltan %d', graded_styles, remaining_styles) AS styles_label,
+       printf('%d calificados, faltan %d', graded_skus, remaining_skus) AS skus_label
+FROM g
+"""
+
 QUERIES = {
     "allocate_purchase_plan": ALLOCATE_PURCHASE_PLAN_SQL,
     "load_budget": LOAD_BUDGET_SQL,
@@ -352,4 +380,8 @@ QUERIES = {
     "style_plan_totals": STYLE_PLAN_TOTALS_SQL,
     "purchase_status_heat_scale": PURCHASE_STATUS_HEAT_SCALE_SQL,
     "plan_changes_vs_saved": PLAN_CHANGES_VS_SAVED_SQL,
+    "list_catalog_groups": LIST_CATALOG_GROUPS_SQL,
+    "product_keys": PRODUCT_KEYS_SQL,
+    "catalog_group_status": CATALOG_GROUP_STATUS_SQL,
+    "coverage_progress_labels": COVERAGE_PROGRESS_LABELS_SQL,
 }
