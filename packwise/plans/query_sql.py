@@ -352,6 +352,22 @@ SELECT division, market,
 FROM g
 """
 
+DIVISION_OVERVIEW_SQL = f"""
+WITH {CLEAN_CATALOG_CTE}, {BUDGET_CTE}, {PLAN_CTE},
+b AS (SELECT division, sum(units) AS budget FROM budget GROUP BY division),
+a AS (
+  SELECT division, sum(units) AS allocated,
+         count(DISTINCT sku) FILTER (WHERE units > 0) AS bought_skus,
+         count(DISTINCT sku) FILTER (WHERE score IS NOT NULL) AS graded_skus
+  FROM plan GROUP BY division
+),
+c AS (SELECT division, count(DISTINCT style) AS styles, count(DISTINCT sku) AS skus FROM clean GROUP BY division)
+SELECT c.division, CAST(coalesce(b.budget, 0) AS BIGINT) AS budget, CAST(coalesce(a.allocated, 0) AS BIGINT) AS allocated,
+       CAST(c.styles AS BIGINT) AS styles, CAST(c.skus AS BIGINT) AS skus,
+       CAST(coalesce(a.bought_skus, 0) AS BIGINT) AS bought_skus, CAST(coalesce(a.graded_skus, 0) AS BIGINT) AS graded_skus
+FROM c LEFT JOIN a USING (division) LEFT JOIN b USING (division)
+"""
+
 QUERIES = {
     "allocate_purchase_plan": ALLOCATE_PURCHASE_PLAN_SQL,
     "load_budget": LOAD_BUDGET_SQL,
@@ -384,4 +400,5 @@ QUERIES = {
     "product_keys": PRODUCT_KEYS_SQL,
     "catalog_group_status": CATALOG_GROUP_STATUS_SQL,
     "coverage_progress_labels": COVERAGE_PROGRESS_LABELS_SQL,
+    "division_overview": DIVISION_OVERVIEW_SQL,
 }
