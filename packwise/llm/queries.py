@@ -16,6 +16,7 @@ from packwise.llm import (
     decontamination,
     exact_dedup,
     line_dedup,
+    passages,
     pii,
     sentencepiece_codec,
     simhash,
@@ -120,3 +121,10 @@ def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return simhash.group_near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and what stays."""
+    return passages.remove_repeated_passages(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
