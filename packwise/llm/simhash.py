@@ -159,14 +159,14 @@ def near_links(nodes: DataFrame, max_bits: int = 4) -> DataFrame:
     filed = nodes.select("node", "fingerprint").mapInArrow(
         file_under_keys, f"key long, node {kind}, fingerprint long"
     )
-    shared = materialize(
-        filed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "shared-ring-keys"
-    )
     # A key with many members is cut into blocks, and each pair of blocks is a
-    # group of its own; all other keys are one group.
-    blocks = F.ceil(F.col("n") / BLOCK).cast("long")
+    # group of its own; every other key is one group.
+    large = materialize(
+        filed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > BLOCK), "large-ring-keys"
+    )
+    blocks = F.coalesce(F.ceil(F.col("n") / BLOCK), F.lit(1)).cast("long")
     members = (
-        filed.join(shared, "key")
+        filed.join(large, "key", "left")
         .withColumn("blocks", blocks)
         .withColumn("mine", F.pmod(F.xxhash64("fingerprint"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
