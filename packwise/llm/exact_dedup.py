@@ -21,10 +21,14 @@ from pyspark.sql import functions as F
 
 from packwise.session import materialize, new_work_path
 
+# State lives in RocksDB on local disk and is backed up to the progress folder
+# as a log of changes.  Without fallocate a small partition takes little room.
 _STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
