@@ -14,6 +14,7 @@ every document is scored, over its whole text.
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -44,7 +45,7 @@ IDENTITY_TERMS = (
 
 STEM_LENGTHS = (4, 5, 6)
 # Labelled documents of each class used for fitting, and the longest text used.
-SAMPLE_PER_CLASS = 3_000
+SAMPLE_PER_CLASS = 1_500
 SAMPLE_CHARS = 20_000
 MAX_FEATURES = 4_000
 _WORDS = regex.compile(r"[^\W\d_]+")
@@ -84,9 +85,10 @@ class ToxicityModel:
 
 
 def _matrix(rows: list[set[str]], index: dict[str, int]) -> np.ndarray:
+    """Which features each set of words has; rows are worked out one by one."""
     out = np.zeros((len(rows), len(index)), np.float32)
-    for i, row in enumerate(rows):
-        out[i, [index[f] for f in row if f in index]] = 1
+    for i, words in enumerate(rows):
+        out[i, [index[f] for f in _features(words) if f in index]] = 1
     return out
 
 
@@ -100,12 +102,11 @@ def fit(
     ratio), identity terms always among them.  With no label or only one of
     the two, every score is that label's rate, or 0 without any.
     """
-    words = [set(_WORDS.findall(t.lower())) for t in texts]
+    words = [set(map(sys.intern, _WORDS.findall(t.lower()))) for t in texts]
     y = np.array(toxic, np.float32)
     if not len(y) or y.min() == y.max():
         return ToxicityModel({}, 20.0 if len(y) and y.min() > 0 else -20.0)
-    rows = [_features(w) for w in words]
-    counts = [Counter(f for row, label in zip(rows, toxic, strict=True) if label == k for f in row) for k in (0, 1)]
+    counts = [Counter(f for w, label in zip(words, toxic, strict=True) if label == k for f in _features(w)) for k in (0, 1)]
     totals = [max(1, int((y == k).sum())) for k in (0, 1)]
 
     def says(feature: str) -> float:
@@ -122,9 +123,9 @@ def fit(
     chosen = sorted((f for f in names if names[f] > 12), key=lambda f: (-names[f], f))[:MAX_FEATURES]
     terms = [t for group in IDENTITY_TERMS for t in group]
     index = {f: i for i, f in enumerate(dict.fromkeys([*chosen, *_features(terms)]))}
-    x = _matrix(rows, index)
+    x = _matrix(words, index)
     pairs = [(w, other) for w in words for other in counterfactuals(w)]
-    shift = _matrix([_features(b) for _, b in pairs], index) - _matrix([_features(a) for a, _ in pairs], index)
+    shift = _matrix([b for _, b in pairs], index) - _matrix([a for a, _ in pairs], index)
 
     # Both classes weigh the same, whatever their share of the sample.
     balance = np.where(y > 0, 0.5 / totals[1], 0.5 / totals[0]).astype(np.float32)
