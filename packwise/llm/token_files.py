@@ -18,6 +18,7 @@ store Spark reaches:
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,32 +36,37 @@ from packwise.llm.words import WordMemory, in_portions
 SAMPLE_DOCS = 2_000
 SAMPLE_CHARS = 4_000
 DICTIONARY_BYTES = 64 * 1024
-_ENDING = ".,;:!?"
-_SPACES = str.maketrans(dict.fromkeys("\t\n\x0b\x0c\r", " "))
+_BEYOND_LATIN = re.compile("[^\x00-\u024f]")
+_AFTER_LETTER = re.compile("[.,;:!?](?<=[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f].)")
 
 
 class WordEncoder:
-    """Ids of whole texts from a tokenizer that never joins across white space
-    and splits letters from the punctuation after them."""
+    """Ids of whole texts from a tokenizer that lower-cases, never joins across
+    white space and splits letters from the punctuation after them."""
 
     def __init__(self, tokenizer: str):
         self.tokenizer = tokenizers.Tokenizer.from_str(tokenizer)
         self.words = WordMemory(self._encode_words)
 
-    def _ids(self, texts: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return {t: np.array(e.ids, "<u4").tobytes() for t, e in zip(texts, found, strict=True)}
-
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        split = []
-        for word in words:
-            stem = word.rstrip(_ENDING)
-            split.append((stem, word[len(stem) :]) if stem and stem[-1].isalpha() else (word, ""))
-        ids = self._ids(sorted({part for pair in split for part in pair}))
-        return [ids[stem] + ids[ending] for stem, ending in split]
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return self.words.join([t.translate(_SPACES).split(" ") for t in texts])
+        return self.words.join([_split(t) for t in texts])
+
+
+def _split(text: str) -> list[str]:
+    """Words to encode one by one, with as few different ones as possible.
+
+    Lower-casing ahead is only safe for Latin letters, and where no special
+    token may stand.
+    """
+    if "<|" not in text and not _BEYOND_LATIN.search(text):
+        text = text.lower()
+    for space in "\t\n\x0b\x0c\r":
+        text = text.replace(space, " ")
+    return _AFTER_LETTER.sub(r" \g<0>", text).split(" ")
 
 
 @lru_cache(maxsize=2)
@@ -95,7 +101,9 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, out: str, end_id: int, bl
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value)
-        compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary))
+        shared = zstandard.ZstdCompressionDict(dictionary)
+        shared.precompute_compress(level=3)
+        compressor = zstandard.ZstdCompressor(level=3, dict_data=shared)
         part, block, before = TaskContext.get().partitionId(), 0, 0
         held: list[tuple[int, bytes, int]] = []
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-# Words a worker remembers; with their ids they take some 200 MB.
-LIMIT = 700_000
+# Words a worker remembers; with their ids they take some 250 MB.
+LIMIT = 1_200_000
 
 
 class WordMemory:
