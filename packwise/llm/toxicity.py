@@ -50,7 +50,7 @@ SAMPLE_CHARS = 20_000
 MAX_FEATURES = 4_000
 _WORDS = regex.compile(r"[^\W\d_]+")
 # Words whose features a worker remembers.
-_REMEMBERED = 500_000
+_REMEMBERED = 100_000
 
 
 def features_of(word: str) -> list[str]:
