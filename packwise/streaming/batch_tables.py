@@ -56,6 +56,17 @@ class BatchTables:
         row = self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self._path(COMMITS))
 
+    def write_version(self, name: str, df: DataFrame, batch_id: int, attempt: str) -> None:
+        """Write a table as it stands after this batch, in a folder of its own."""
+        df.write.parquet(f"{self._path(name)}/{batch_id}-{attempt}")
+
+    def latest_version(self, name: str, schema: T.StructType) -> DataFrame:
+        """The table as of the last committed batch; empty before the first."""
+        last = self.commits().orderBy(F.col("_batch").desc()).first()
+        if last is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self._path(name)}/{last['_batch']}-{last['_attempt']}")
+
     def read_attempt(self, name: str, batch_id: int, attempt: str) -> DataFrame:
         """The rows one attempt appended (before or after its commit)."""
         rows = self.spark.read.parquet(self._path(name))
@@ -66,4 +77,4 @@ class BatchTables:
         if not self._exists(name):
             return self.spark.createDataFrame([], schema).withColumn("_batch", F.lit(0).cast("long"))
         rows = self.spark.read.parquet(self._path(name))
-        return rows.join(F.broadcast(self.commits()), ["_batch", "_attempt"], "left_semi").drop("_attempt")
+        return rows.join(self.commits(), ["_batch", "_attempt"], "left_semi").drop("_attempt")

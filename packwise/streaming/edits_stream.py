@@ -5,8 +5,8 @@ dropped by a stateful de-duplication on ``edit_seq`` (the state lives in the
 checkpoint, so a restart neither loses nor re-counts edits), and a streaming
 aggregation keeps, per (sku, market), the edit with the highest
 ``edit_seq`` and the number of distinct edits -- whatever order rows arrive
-in.  Each micro-batch's changed keys are appended to an idempotent changelog
-(see :mod:`packwise.streaming.batch_tables`).
+in.  Each micro-batch writes the current scores table anew from the version
+before and the keys it changed (see :mod:`packwise.streaming.batch_tables`).
 
 The plan refresh recomputes, per micro-batch, only the (division, market)
 groups whose scores changed and rewrites the plan table as a new version.
@@ -14,8 +14,6 @@ groups whose scores changed and rewrites the plan table as a new version.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +23,8 @@ from packwise.functions.scores import parse_score
 from packwise.operators.allocation import allocate
 from packwise.operators.edits import apply_score_edits
 from packwise.plans.inputs import PlanningInputs
-from packwise.session import new_work_path, table_path
+from packwise.session import materialize, new_work_path, stream_path
+from packwise.sources.catalog import scores_long
 from packwise.streaming.batch_tables import BatchTables
 
 EDIT_SCHEMA = T.StructType(
@@ -48,6 +47,18 @@ LATEST_SCHEMA = T.StructType(
     ]
 )
 
+CURRENT_SCHEMA = T.StructType(
+    [
+        *LATEST_SCHEMA.fields[:4],
+        T.StructField("valid", T.BooleanType()),
+        T.StructField("score", T.DoubleType()),
+        T.StructField("edit_count", T.LongType()),
+    ]
+)
+
+# Part files of a stored table that make up one micro-batch.
+FILES_PER_BATCH = 1_000
+
 PLAN_SCHEMA = T.StructType(
     [
         T.StructField("division", T.StringType()),
@@ -62,15 +73,14 @@ PLAN_SCHEMA = T.StructType(
 
 
 def read_edit_stream(
-    spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_trigger: int = 1
+    spark: SparkSession, folder: str, files_per_trigger: int = 1
 ) -> DataFrame:
-    """The edit log as a stream of the Parquet files landing in ``folder``
-    whose names match ``pattern``, oldest first."""
+    """The edit log as a stream of the Parquet files landing in ``folder``,
+    a path or a pattern of paths, oldest first."""
     return (
         spark.readStream.schema(EDIT_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("latestFirst", "false")
-        .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
         .parquet(folder)
     )
@@ -97,21 +107,11 @@ def latest_edit_updates(stream: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def current_from_changelog(tables: BatchTables) -> DataFrame:
-    """The current winning edit per key from the committed changelog."""
-    log = tables.read("latest", LATEST_SCHEMA)
-    last = log.groupBy("sku", "market").agg(
-        F.max_by(F.struct("edit_seq", "score_text", "edit_count"), F.struct("_batch", "edit_seq")).alias("_c")
-    )
-    p = parse_score(F.col("_c.score_text"))
-    return last.select(
-        "sku",
-        "market",
-        F.col("_c.edit_seq").alias("edit_seq"),
-        F.col("_c.score_text").alias("score_text"),
-        p["valid"].alias("valid"),
-        p["score"].alias("score"),
-        F.col("_c.edit_count").alias("edit_count"),
+def with_updates(current: DataFrame, changed: DataFrame) -> DataFrame:
+    """The current edits after a batch: its winners replace those of the same
+    key.  They already count every edit seen so far, so no history is read."""
+    return current.join(changed.select("sku", "market"), ["sku", "market"], "left_anti").unionByName(
+        current_from_batch(changed).select(*current.columns)
     )
 
 
@@ -122,7 +122,6 @@ def run_score_edit_stream(
     markets,
     output_dir: str,
     checkpoint: str,
-    pattern: str = "*.parquet",
     files_per_trigger: int = 1,
 ) -> DataFrame:
     """Run the current-scores stream until all available edits are processed.
@@ -130,19 +129,20 @@ def run_score_edit_stream(
     Returns the current scores table.  Calling it again with the same
     folders resumes from the checkpoint.
     """
-    from packwise.sources.catalog import scores_long
-
-    keys = scores_long(clean_catalog, markets).select("sku", "market")
+    keys = materialize(scores_long(clean_catalog, markets).select("sku", "market"), "edit-keys")
     tables = BatchTables(spark, output_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if tables.is_committed(batch_id):
             return
         attempt = tables.new_attempt()
+        current = tables.latest_version("current_scores", CURRENT_SCHEMA)
         tables.append("latest", batch, batch_id, attempt)
+        changed = tables.read_attempt("latest", batch_id, attempt)
+        tables.write_version("current_scores", with_updates(current, changed), batch_id, attempt)
         tables.commit(batch_id, attempt)
 
-    updates = latest_edit_updates(read_edit_stream(spark, edits_folder, pattern, files_per_trigger), keys)
+    updates = latest_edit_updates(read_edit_stream(spark, edits_folder, files_per_trigger), keys)
     query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -151,7 +151,7 @@ def run_score_edit_stream(
         .start()
     )
     query.awaitTermination()
-    return current_from_changelog(tables)
+    return tables.latest_version("current_scores", CURRENT_SCHEMA)
 
 
 def run_plan_refresh_stream(
@@ -162,7 +162,6 @@ def run_plan_refresh_stream(
     output_dir: str,
     checkpoint: str,
     pack: int = DEFAULT_PACK,
-    pattern: str = "*.parquet",
     files_per_trigger: int = 1,
 ) -> DataFrame:
     """Keep the plan current while edits stream in.
@@ -172,34 +171,23 @@ def run_plan_refresh_stream(
     winning edit changed and writes a new plan version (untouched groups are
     carried over).  Returns the latest committed plan.
     """
-    keys = scores.select("sku", "market", "division")
+    keys = materialize(scores.select("sku", "market", "division"), "edit-keys")
     tables = BatchTables(spark, output_dir)
 
-    def latest_plan() -> DataFrame | None:
-        plans = tables.read("plan", PLAN_SCHEMA)
-        top = tables.commits().select(F.max("_batch")).first()[0]
-        if top is None:
-            return None
-        return plans.where(F.col("_batch") == top).drop("_batch")
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if tables.is_committed(batch_id):
             return
         attempt = tables.new_attempt()
+        first = not tables.commits().limit(1).count()
+        known = tables.latest_version("current_scores", CURRENT_SCHEMA)
+        previous = tables.latest_version("plan", PLAN_SCHEMA)
         tables.append("latest", batch, batch_id, attempt)
-        # Re-read this attempt's rows so their lineage is independent of the
-        # catalog they are joined with below.
+        # Read back, so that the rows don't share lineage with the catalog.
         batch = tables.read_attempt("latest", batch_id, attempt)
-        current = current_from_changelog(tables).unionByName(
-            # this batch's changes are not committed yet; they win over older ones
-            current_from_batch(batch)
-        )
-        current = current.groupBy("sku", "market").agg(
-            F.max_by(F.struct("edit_seq", "score_text", "edit_count"), "edit_seq").alias("_c")
-        ).select("sku", "market", "_c.edit_seq", "_c.score_text", "_c.edit_count")
+        current = materialize(with_updates(known, batch), "current-edits")
+        tables.write_version("current_scores", current, batch_id, attempt)
         edited = apply_score_edits(scores, current)
-        previous = latest_plan()
-        if previous is None:
+        if first:
             plan = allocate(edited, budget_long, pack=pack).join(
                 edited.select("sku", "market", "edited"), ["sku", "market"]
             )
@@ -211,11 +199,11 @@ def run_plan_refresh_stream(
             )
             kept = previous.join(touched, ["division", "market"], "left_anti")
             plan = kept.unionByName(fresh.select(*PLAN_SCHEMA.fieldNames()))
-        tables.append("plan", plan.select(*PLAN_SCHEMA.fieldNames()), batch_id, attempt)
+        tables.write_version("plan", plan.select(*PLAN_SCHEMA.fieldNames()), batch_id, attempt)
         tables.commit(batch_id, attempt)
 
     updates = latest_edit_updates(
-        read_edit_stream(spark, edits_folder, pattern, files_per_trigger), keys.select("sku", "market")
+        read_edit_stream(spark, edits_folder, files_per_trigger), keys.select("sku", "market")
     )
     query = (
         updates.writeStream.outputMode("update")
@@ -225,11 +213,10 @@ def run_plan_refresh_stream(
         .start()
     )
     query.awaitTermination()
-    final = latest_plan()
-    if final is None:
+    if not tables.commits().limit(1).count():
         edited = apply_score_edits(scores, spark.createDataFrame([], LATEST_SCHEMA))
         return allocate(edited, budget_long, pack=pack).join(edited.select("sku", "market", "edited"), ["sku", "market"])
-    return final
+    return tables.latest_version("plan", PLAN_SCHEMA)
 
 
 def current_from_batch(batch: DataFrame) -> DataFrame:
@@ -252,12 +239,12 @@ def stream_score_edits_query(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_path(spark, "stream-score-edits")
     return run_score_edit_stream(
         spark,
-        data_dir,
+        stream_path(data_dir, "score_edits"),
         inp.clean_catalog(),
         inp.markets,
         f"{out}/tables",
         f"{out}/checkpoint",
-        pattern=os.path.basename(table_path(data_dir, "score_edits")),
+        files_per_trigger=FILES_PER_BATCH,
     )
 
 
@@ -268,10 +255,10 @@ def stream_plan_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_path(spark, "stream-plan-refresh")
     return run_plan_refresh_stream(
         spark,
-        data_dir,
+        stream_path(data_dir, "score_edits"),
         inp.scores_long(),
         inp.budget_long(),
         f"{out}/tables",
         f"{out}/checkpoint",
-        pattern=os.path.basename(table_path(data_dir, "score_edits")),
+        files_per_trigger=FILES_PER_BATCH,
     ).select(*PLAN_SCHEMA.fieldNames())

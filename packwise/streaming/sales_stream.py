@@ -1,24 +1,22 @@
-"""Sales files as they land: judge each new file once, keep monthly sales current.
+"""Sales files as they land: keep monthly sales and the rejects list current.
 
 The landing folder receives Parquet files of sales lines (``file_name``,
-``line_no``, ``line``), each holding whole sales files.  Every micro-batch
-takes the sales files it has not seen before (by name), judges them with the
-batch rules of :mod:`packwise.sources.sales`, appends their rejects and
-their per-month partial sums, and records the names as processed.  Monthly
-sales are the sum of all committed partial sums, so the result does not
-depend on the order files arrive in, and a restart resumes from the
-checkpoint without counting a file twice.
+``line_no``, ``line``), in any order; the lines of one sales file may be spread
+over several of them.  Every micro-batch stores its lines, then judges each
+sales file it touches again on all lines stored so far, with the batch rules of
+:mod:`packwise.sources.sales`.  A file's newest verdict replaces the one before,
+and a line that arrives again counts once.  So once all lines have arrived, the
+result is that of the batch job, whatever the order and however often the job
+was restarted.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from packwise.session import new_work_path, table_path
+from packwise.session import materialize, new_work_path, stream_path
 from packwise.sources import sales as sales_src
 from packwise.streaming.batch_tables import BatchTables
 
@@ -29,7 +27,6 @@ LINE_SCHEMA = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
-SEEN_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
 REJECT_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("reason", T.StringType())])
 MONTHLY_SCHEMA = T.StructType(
     [
@@ -42,25 +39,25 @@ MONTHLY_SCHEMA = T.StructType(
 
 
 def read_sales_stream(
-    spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_trigger: int = 1
+    spark: SparkSession, folder: str, files_per_trigger: int = 1
 ) -> DataFrame:
-    """Sales lines as a stream of the Parquet files landing in ``folder``."""
+    """Sales lines as a stream of the Parquet files landing in ``folder``, a
+    path or a pattern of paths."""
     return (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
         .parquet(folder)
     )
 
 
-def monthly_from_tables(tables: BatchTables) -> DataFrame:
-    parts = tables.read("monthly_parts", MONTHLY_SCHEMA)
-    return parts.groupBy("year_month", "country", "division_gender").agg(F.sum("sales").alias("sales"))
+FILE_MONTHS_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), *MONTHLY_SCHEMA.fields])
+VERDICT_SCHEMA = T.StructType([*REJECT_SCHEMA.fields, T.StructField("accepted", T.BooleanType())])
 
 
-def rejects_from_tables(tables: BatchTables) -> DataFrame:
-    return tables.read("rejects", REJECT_SCHEMA).drop("_batch")
+def replaced(before: DataFrame, touched: DataFrame, now: DataFrame) -> DataFrame:
+    """Rows of the files a batch touched give way to the new ones."""
+    return before.join(touched, "file_name", "left_anti").unionByName(now.select(*before.columns))
 
 
 def run_sales_stream(
@@ -68,7 +65,6 @@ def run_sales_stream(
     landing_folder: str,
     output_dir: str,
     checkpoint: str,
-    pattern: str = "*.parquet",
     files_per_trigger: int = 1,
 ) -> tuple[DataFrame, DataFrame]:
     """Process all landed files; returns (monthly sales, rejects)."""
@@ -78,32 +74,42 @@ def run_sales_stream(
         if tables.is_committed(batch_id):
             return
         attempt = tables.new_attempt()
-        seen = tables.read("seen", SEEN_SCHEMA).select("file_name")
-        fresh = batch.join(seen, "file_name", "left_anti").persist()
-        verdicts, _, monthly = sales_src.ingest(fresh)
-        verdicts = verdicts.persist()
-        tables.append("rejects", verdicts.where(~F.col("accepted")).select("file_name", "reason"), batch_id, attempt)
-        tables.append("monthly_parts", monthly, batch_id, attempt)
-        tables.append("seen", verdicts.select("file_name"), batch_id, attempt)
+        verdicts_before = tables.latest_version("verdicts", VERDICT_SCHEMA)
+        months_before = tables.latest_version("file_months", FILE_MONTHS_SCHEMA)
+        stored = tables.read("lines", LINE_SCHEMA).select(*LINE_SCHEMA.fieldNames())
+        tables.append("lines", batch, batch_id, attempt)
+        arrived = tables.read_attempt("lines", batch_id, attempt)
+        touched = materialize(arrived.select("file_name").distinct(), "touched-sales-files")
+        lines = stored.join(touched, "file_name", "left_semi").unionByName(arrived)
+        lines = materialize(lines.dropDuplicates(["file_name", "line_no"]), "touched-sales-lines")
+        files, months = sales_src.judge(lines)
+        verdicts = materialize(replaced(verdicts_before, touched, files), "sales-verdicts")
+        file_months = materialize(replaced(months_before, touched, months), "sales-file-months")
+        tables.write_version("verdicts", verdicts, batch_id, attempt)
+        tables.write_version("file_months", file_months, batch_id, attempt)
+        tables.write_version("rejects", verdicts.where("not accepted").select("file_name", "reason"), batch_id, attempt)
+        monthly = file_months.groupBy("year_month", "country", "division_gender").agg(
+            F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales")
+        )
+        tables.write_version("monthly_sales", monthly, batch_id, attempt)
         tables.commit(batch_id, attempt)
-        verdicts.unpersist()
-        fresh.unpersist()
 
     query = (
-        read_sales_stream(spark, landing_folder, pattern, files_per_trigger)
+        read_sales_stream(spark, landing_folder, files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return monthly_from_tables(tables), rejects_from_tables(tables)
+    return tables.latest_version("monthly_sales", MONTHLY_SCHEMA), tables.latest_version("rejects", REJECT_SCHEMA)
 
 
 def stream_sales_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sales line table once through the ingest job (fresh
     checkpoint and output) and return the monthly sales."""
     out = new_work_path(spark, "stream-sales")
-    pattern = os.path.basename(table_path(data_dir, "sales_csv"))
-    monthly, _ = run_sales_stream(spark, data_dir, f"{out}/tables", f"{out}/checkpoint", pattern=pattern)
+    monthly, _ = run_sales_stream(
+        spark, stream_path(data_dir, "sales_csv"), f"{out}/tables", f"{out}/checkpoint", files_per_trigger=1_000
+    )
     return monthly

@@ -1,14 +1,17 @@
 """Streaming jobs over inputs split into several landed files, with a stop
 and restart in the middle."""
 
+import pathlib
 import tempfile
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from packwise.operators import edits as edit_ops
+from packwise.plans import jobs, queries
 from packwise.plans.inputs import PlanningInputs
 from packwise.sources import sales as sales_src
+from packwise.streaming import edits_stream, sales_stream
 from packwise.streaming.edits_stream import run_score_edit_stream
 from packwise.streaming.sales_stream import run_sales_stream
 
@@ -26,13 +29,13 @@ def test_score_stream_with_restart(spark, tiny):
     edits = inp.edits()
     land(edits.where(F.col("edit_seq") % 2 == 0), f"{work}/landing", 2, "edit_seq")
     clean = inp.clean_catalog()
-    run_score_edit_stream(spark, f"{work}/landing", clean, inp.markets, f"{work}/out", f"{work}/ckpt", pattern="*.parquet")
+    run_score_edit_stream(spark, f"{work}/landing", clean, inp.markets, f"{work}/out", f"{work}/ckpt")
     # more files land, including redelivered copies, then the job restarts
     land(edits.where(F.col("edit_seq") % 2 == 1).unionByName(edits.limit(50)), f"{work}/landing2", 2, "edit_seq")
     for p in ("part-001", "part-002"):
         spark.read.parquet(f"{work}/landing2/{p}").write.parquet(f"{work}/landing/late-{p}")
     current = run_score_edit_stream(
-        spark, f"{work}/landing", clean, inp.markets, f"{work}/out", f"{work}/ckpt", pattern="*.parquet"
+        spark, f"{work}/landing", clean, inp.markets, f"{work}/out", f"{work}/ckpt"
     )
     got = {(r.sku, r.market): (r.edit_seq, r.edit_count) for r in current.collect()}
     keys = inp.scores_long().select("sku", "market")
@@ -40,6 +43,71 @@ def test_score_stream_with_restart(spark, tiny):
     assert got == {(r.sku, r.market): (r.edit_seq, r.edit_count) for r in expect.collect()}
 
 
+def folder_tables(spark, tiny, parts=3):
+    """A copy of the tables in which the streamed ones are folders of part
+    files with their rows out of order."""
+    work = tempfile.mkdtemp(prefix="packwise-test-")
+    for name in ("catalog_skus", "budget_rows", "market_list", "sales_csv", "score_edits"):
+        table = spark.read.parquet(f"{tiny}/{name}.parquet")
+        if name in ("sales_csv", "score_edits"):
+            table = table.repartition(parts, F.rand(7))
+        table.write.parquet(f"{work}/{name}.parquet")
+    return work
+
+
+def rows(df):
+    return sorted(map(str, df.select(*sorted(df.columns)).collect()))
+
+
+def test_streams_of_folder_tables_equal_the_batch_queries(spark, tiny):
+    work = folder_tables(spark, tiny)
+    plan = edits_stream.stream_plan_refresh_query(spark, work)
+    assert rows(plan) == rows(queries.reallocate_after_edits(spark, tiny))
+    assert plan.where("edited").count() > 0
+    assert rows(sales_stream.stream_sales_ingest_query(spark, work)) == rows(queries.ingest_sales_history(spark, tiny))
+    scores = edits_stream.stream_score_edits_query(spark, work)
+    assert scores.count() > 0 and rows(scores) == rows(edits_stream.stream_score_edits_query(spark, tiny))
+
+
+def test_plan_refresh_over_several_batches(spark, tiny):
+    inp, work = PlanningInputs(spark, folder_tables(spark, tiny)), tempfile.mkdtemp(prefix="packwise-test-")
+    plan = edits_stream.run_plan_refresh_stream(
+        spark, f"{inp.data_dir}/score_edits.parquet", inp.scores_long(), inp.budget_long(), f"{work}/out", f"{work}/ckpt"
+    )
+    assert rows(plan) == rows(queries.reallocate_after_edits(spark, tiny))
+
+
+def test_sales_lines_spread_over_arrivals_and_a_restart(spark, tiny):
+    work, landing = tempfile.mkdtemp(prefix="packwise-test-"), tempfile.mkdtemp(prefix="packwise-test-")
+    lines = PlanningInputs(spark, tiny).sales_lines()
+    for part in range(3):
+        lines.where(F.pmod(F.hash("file_name", "line_no"), F.lit(3)) == part).write.parquet(f"{landing}/{part}")
+        monthly, rejects = run_sales_stream(spark, landing, f"{work}/out", f"{work}/ckpt", files_per_trigger=100)
+    assert rows(monthly) == rows(queries.ingest_sales_history(spark, tiny))
+    assert rows(rejects) == rows(queries.sales_file_rejects(spark, tiny))
+
+
+def test_a_folder_of_csv_files(spark):
+    """Made-up files: reordered header, carriage returns, a bad date, an empty file."""
+    work = tempfile.mkdtemp(prefix="packwise-test-")
+    files = {
+        "ventas_GT-2024-1.csv": "Cantidad,Dia,Mes,Anio,U_Genero,U_Division\r\n3,1,2,2024,M,ATHLETIC\r\n\r\n4,5,2,2024,M,ATHLETIC\r\n",
+        "ventas_GT-2024 2.csv": "Anio,Mes,Dia,U_Division,U_Genero,Cantidad\n2024,2,30,ATHLETIC,M,9\n",
+        "ventas_GT-2024-3.csv": "",
+    }
+    for name, text in files.items():
+        pathlib.Path(f"{work}/in").mkdir(exist_ok=True)
+        pathlib.Path(f"{work}/in/{name}").write_bytes(text.encode())
+    jobs.ingest_sales_job(spark, f"{work}/in", f"{work}/monthly", f"{work}/rejects")
+    assert [tuple(r) for r in spark.read.parquet(f"{work}/monthly").collect()] == [("2024-02", "GT", "ATHLETIC M", 7.0)]
+    assert {tuple(r) for r in spark.read.parquet(f"{work}/rejects").collect()} == {
+        ("ventas_GT-2024 2.csv", "bad_date"),
+        ("ventas_GT-2024-3.csv", "missing_column"),
+    }
+    lines = {(r.file_name, r.line_no): r.line for r in sales_src.read_sales_folder(spark, f"{work}/in").collect()}
+    assert lines["ventas_GT-2024-1.csv", 3] == "\r" and lines["ventas_GT-2024-3.csv", 0] is None and len(lines) == 7
+
+
 def test_sales_stream_matches_batch(spark, tiny):
     inp = PlanningInputs(spark, tiny)
     work = tempfile.mkdtemp(prefix="packwise-test-")
@@ -47,11 +115,11 @@ def test_sales_stream_matches_batch(spark, tiny):
     names = [r.file_name for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
     half = set(names[: len(names) // 2])
     lines.where(F.col("file_name").isin(*half)).write.parquet(f"{work}/landing/a")
-    run_sales_stream(spark, f"{work}/landing", f"{work}/out", f"{work}/ckpt", pattern="*.parquet")
+    run_sales_stream(spark, f"{work}/landing", f"{work}/out", f"{work}/ckpt")
     lines.where(~F.col("file_name").isin(*half)).write.parquet(f"{work}/landing/b")
     # a file seen again under the same name is processed once
     lines.where(F.col("file_name").isin(*half)).write.parquet(f"{work}/landing/c")
-    monthly, rejects = run_sales_stream(spark, f"{work}/landing", f"{work}/out", f"{work}/ckpt", pattern="*.parquet")
+    monthly, rejects = run_sales_stream(spark, f"{work}/landing", f"{work}/out", f"{work}/ckpt")
     _, _, batch = sales_src.ingest(lines)
     norm = lambda df: sorted((r.year_month, r.country, r.division_gender, round(r.sales, 6)) for r in df.collect())
     assert norm(monthly) == norm(batch)
