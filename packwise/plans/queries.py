@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from packwise.functions.numeric import DEFAULT_PACK
 from packwise.functions.scores import score_issue
 from packwise.functions.text import key_text
-from packwise.operators import allocation, reports, sales_reports
+from packwise.operators import allocation, reports, sales_reports, saved_plans
 from packwise.operators import edits as edit_ops
 from packwise.session import new_work_path
 from packwise.sources import catalog as catalog_src
@@ -433,4 +433,10 @@ def plan_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return edit_ops.plan_change_log(inp.scores_long(), inp.budget_long(), inp.edits())
 
 
+def compare_saved_plans(spark: SparkSession, data_dir: str, before: str = "P01", after: str = "P04") -> DataFrame:
+    """What changed from one saved plan of the season to another."""
+    inp = PlanningInputs(spark, data_dir)
+    return saved_plans.compare_saved_plans(inp.table("saved_plans"), before, after, inp.markets)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
