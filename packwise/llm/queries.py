@@ -23,6 +23,7 @@ from packwise.llm import (
     token_files,
     toxicity,
 )
+from packwise.llm.columns import read_texts
 from packwise.session import new_work_path, table_path
 
 # Closes each document in token files.
@@ -34,7 +35,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_texts(spark, table_path(data_dir, name))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

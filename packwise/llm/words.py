@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-# Words a worker remembers; with their ids they take some 100 MB, which an idle
+# Words a worker remembers; with their ids they take some 60 MB, which an idle
 # worker keeps.
-LIMIT = 500_000
+LIMIT = 300_000
 
 
 class WordMemory:
