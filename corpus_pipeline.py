@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from packwise.llm import decontamination, line_dedup, sentencepiece_codec, simhash, toxicity
+from packwise.llm.columns import read_texts
 from packwise.llm.queries import tokenizer_file
 from packwise.session import materialize, table_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a classifier fitted on the labelled ones calls toxic go."""
-    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    labels = read_texts(spark, table_path(data_dir, "labels"))
     return toxicity.drop_toxic(docs, toxicity.fit_table(docs, labels))
 
 
@@ -34,7 +35,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Benchmark passages are cut out of contaminated documents."""
-    return decontamination.remove_contamination(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
+    return decontamination.remove_contamination(docs, read_texts(spark, table_path(data_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the documents table of ``data_dir``."""
-    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    docs = read_texts(spark, table_path(data_dir, "documents"))
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir), name)
     return docs
