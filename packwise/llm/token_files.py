@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,30 +31,48 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from packwise.llm.words import WordMemory, in_portions
+from packwise.llm.words import LIMIT, in_portions
 
 # Documents and characters of text the dictionary is trained on, and its size.
 SAMPLE_DOCS = 2_000
 SAMPLE_CHARS = 4_000
 DICTIONARY_BYTES = 64 * 1024
 _BEYOND_LATIN = re.compile("[^\x00-\u024f]")
-_AFTER_LETTER = re.compile("[.,;:!?](?<=[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f].)")
+# All ASCII punctuation but the bar, which stands inside special tokens, after
+# any letter but \u0130: that one lower-cases to a letter and a mark.
+_AFTER_LETTER = re.compile("[!-/:-@[-`{}~](?<=[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f].)")
 
 
-class WordEncoder:
+class WordEncoder(dict[str, bytes]):
     """Ids of whole texts from a tokenizer that lower-cases, never joins across
-    white space and splits letters from the punctuation after them."""
+    white space and splits letters from the punctuation after them.
+
+    It maps words to their ids, works out those that it does not know, and
+    starts afresh when it holds ``LIMIT`` of them.
+    """
 
     def __init__(self, tokenizer: str):
+        super().__init__()
         self.tokenizer = tokenizers.Tokenizer.from_str(tokenizer)
-        self.words = WordMemory(self._encode_words)
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        self.model = self.tokenizer.model
+        # How the model spells each Latin letter.
+        letters = [c for c in map(chr, range(0x250)) if c.isalpha()]
+        self.spelling = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
+
+    def __missing__(self, word: str) -> bytes:
+        """Lower-case Latin words need no normalising or splitting, so they go
+        straight to the model, at a third of the time."""
+        if word.isalpha() and word.islower() and not _BEYOND_LATIN.search(word):
+            ids = [token.id for token in self.model.tokenize(word.translate(self.spelling))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        if len(self) >= LIMIT:
+            self.clear()
+        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return self.words.join([_split(t) for t in texts])
+        return [b"".join(map(self.__getitem__, _split(text))) for text in texts]
 
 
 def _split(text: str) -> list[str]:

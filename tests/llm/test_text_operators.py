@@ -229,7 +229,7 @@ def test_token_files(spark):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = [*ODD, "It's 3.5%, isn't it?!.. <|endoftext|>.", "The the THE, the."]
+    texts = [*ODD, "It's 3.5%, isn't it?!.. <|endoftext|>.", "The the THE, the.", "\u0130$ Caf\u00c9### x|y"]
     out = new_work_path(spark, "tokens")
     token_files.write_tokens(documents(spark, texts).repartition(5), path, out, end_id=2, block_bytes=64)
     plain, start = Tokenizer.from_file(path), 0
