@@ -1,8 +1,8 @@
 """The purchase suggestion: split each (division, market) budget across the
 division's SKUs in proportion to score, in whole packs.
 
-Everything runs as one lazy plan over all divisions and markets; there is no
-loop over groups on the driver.  A single division is a filter, which
+One plan covers all divisions and markets; there is no loop over groups on the
+driver.  Only the small table of weight classes is computed ahead.  A single division is a filter, which
 Catalyst pushes below the apportionment because division is a group key.
 """
 
@@ -24,10 +24,10 @@ def budget_packs(budget_long: DataFrame, pack: int = DEFAULT_PACK) -> DataFrame:
     return budget_long.select(*GROUP, F.floor(F.col("units") / F.lit(pack)).cast("long").alias("packs"))
 
 
-def weighted_rows(scores_long: DataFrame) -> DataFrame:
+def weighted_rows(scores_long: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Plan rows with their integer weight ``wt`` (score to 6 decimals x 10^6)."""
     return scores_long.select(
-        "division", "sku", "market", "row_ord", "score", score_weight_micros("score").alias("wt")
+        "division", "sku", "market", "row_ord", "score", *carry, score_weight_micros("score").alias("wt")
     )
 
 
@@ -36,22 +36,24 @@ def allocate(
     budget_long: DataFrame,
     pack: int = DEFAULT_PACK,
     division: str | Column | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Units for every SKU and market, optionally for one division only.
 
     ``scores_long`` has one row per SKU and market (division, sku, market,
     row_ord, score); ``budget_long`` one row per division and market with
     ``units`` already rounded up to whole packs.  A group whose weights sum
-    to 0, or whose division has no budget row, gets 0 everywhere.
+    to 0, or whose division has no budget row, gets 0 everywhere.  Columns
+    named in ``carry`` are kept after those of the plan.
     """
-    rows = weighted_rows(scores_long)
+    rows = weighted_rows(scores_long, carry)
     budget = budget_long
     if division is not None:
         d = F.lit(division) if isinstance(division, str) else division
         rows = rows.where(F.col("division") == d)
         budget = budget.where(F.col("division") == d)
     out = apportion(rows, budget_packs(budget, pack), GROUP, order_col="row_ord", pack=pack)
-    return out.select(*PLAN_COLUMNS)
+    return out.select(*PLAN_COLUMNS, *carry)
 
 
 def allocation_breakdown(scores_long: DataFrame, budget_long: DataFrame, pack: int = DEFAULT_PACK) -> DataFrame:

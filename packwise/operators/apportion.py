@@ -13,149 +13,49 @@ held in one task:
 2. rows collapse into weight classes (group, weight) -- every row of a class
    has the same floor and remainder -- and the cut-off remainder of each group
    is found from the class counts;
-3. only rows tied at the cut-off remainder need an order among themselves;
-   the k-th smallest order key among them is found by splitting the tied rows
-   into approximate-quantile buckets, counting per bucket, and ordering only
-   the one bucket that holds the k-th key.
+3. only rows tied at the cut-off remainder need an order among themselves.
+   Order keys fall into ranges of ``RANGE`` values; the class counts per range
+   tell which range holds the last row to get a pack, and only that one is
+   sorted.  Keys are unique in a group, so a range never has more rows than that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packwise.session import materialize
 
 DEC = "decimal(38,0)"
 
-# Buckets used to split a group before ordering rows inside it.  Each bucket
-# holds about 1/BUCKETS of the group (the quantile sketch's rank error is
-# 1/ACCURACY of the group), so the one bucket ordered in a task stays small.
-DEFAULT_BUCKETS = 64
-DEFAULT_ACCURACY = 10000
-# Largest partition ordered by a plain window in one task; larger ones are
-# split into buckets first.
-DEFAULT_WINDOW_LIMIT = 1_000_000
+# Width of a range of order keys, as a power of two: 65,536 keys.
+RANGE_BITS = 16
+# Ungraded rows match no class in a join; they are spread over so many keys.
+SPREAD = 1024
 
 
-def _bucketed(df: DataFrame, part_cols: list[str], key: str, buckets: int, accuracy: int) -> DataFrame:
-    """Attach ``_bucket``: the approximate-quantile bucket of ``key`` within
-    its partition (0 .. buckets-1), from a mergeable sketch per partition."""
-    fractions = [i / buckets for i in range(1, buckets)]
-    if not fractions:
-        return df.withColumn("_bucket", F.lit(0))
-    bounds = df.groupBy(*part_cols).agg(
-        F.percentile_approx(F.col(key), fractions, accuracy).alias("_bounds")
-    )
-    return (
-        df.join(bounds, part_cols)
-        .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(key))))
-        .drop("_bounds")
-    )
+def key_range(order_col: str, bits: int = RANGE_BITS) -> Column:
+    """The range an order key falls into."""
+    return F.shiftright(F.col(order_col).cast("long"), bits)
 
 
-def _bucket_offsets(bucketed: DataFrame, part_cols: list[str]) -> DataFrame:
-    """Per (partition, bucket): row count and the count of earlier buckets."""
-    w = Window.partitionBy(*part_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        bucketed.groupBy(*part_cols, "_bucket")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    )
-
-
-def _kth_bucketed(df: DataFrame, part_cols: list[str], key: str, k: str, buckets: int, accuracy: int) -> DataFrame:
-    b = _bucketed(df, part_cols, key, buckets, accuracy)
-    ks = df.groupBy(*part_cols).agg(F.max(k).alias("_k"))
-    target = (
-        _bucket_offsets(b, part_cols)
-        .join(ks, part_cols)
-        .where((F.col("_before") < F.col("_k")) & (F.col("_before") + F.col("_n") >= F.col("_k")))
-        .select(*part_cols, "_bucket", (F.col("_k") - F.col("_before")).alias("_k_in_bucket"))
-    )
-    in_bucket = b.join(target, part_cols + ["_bucket"])
-    w = Window.partitionBy(*part_cols).orderBy(key)
-    return (
-        in_bucket.withColumn("_pos", F.row_number().over(w))
-        .where(F.col("_pos") == F.col("_k_in_bucket"))
-        .select(*part_cols, F.col(key).alias("kth"))
-    )
-
-
-def kth_smallest(
-    df: DataFrame,
-    part_cols: list[str],
-    key: str,
-    k: str,
-    size: str,
-    window_limit: int = DEFAULT_WINDOW_LIMIT,
-    buckets: int = DEFAULT_BUCKETS,
-    accuracy: int = DEFAULT_ACCURACY,
-    largest: int | None = None,
-) -> DataFrame:
-    """Exact k-th smallest ``key`` per partition, for a per-partition ``k``.
-
-    ``df`` holds part_cols, key (unique within a partition), k (1 <= k <=
-    partition size) and ``size``, the exact row count of the partition.
-    Partitions up to ``window_limit`` rows are ordered by a plain window;
-    larger ones are split into quantile buckets and only the bucket holding
-    the answer is ordered.  Returns part_cols + ``kth``.
-    """
-    small = df.where(F.col(size) <= window_limit)
-    w = Window.partitionBy(*part_cols).orderBy(key)
-    direct = (
-        small.withColumn("_pos", F.row_number().over(w))
-        .where(F.col("_pos") == F.col(k))
-        .select(*part_cols, F.col(key).alias("kth"))
-    )
-    if largest is not None and largest <= window_limit:
-        return direct
-    large = df.where(F.col(size) > window_limit)
-    return direct.unionByName(_kth_bucketed(large, part_cols, key, k, buckets, accuracy))
+def rows_before(counts: DataFrame, part_cols: list[str]) -> DataFrame:
+    """Add ``_before``: rows in earlier ranges of the same partition, from one
+    row per (partition, ``_range``) with its row count ``_n``."""
+    earlier = Window.partitionBy(*part_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
 
 
-def exact_rank(
-    df: DataFrame,
-    part_cols: list[str],
-    key: str,
-    size: str,
-    rank_col: str = "rank",
-    window_limit: int = DEFAULT_WINDOW_LIMIT,
-    buckets: int = DEFAULT_BUCKETS,
-    accuracy: int = DEFAULT_ACCURACY,
-    largest: int | None = None,
+def weight_classes(
+    rows: DataFrame, packs: DataFrame, group_cols: list[str], order_col: str, range_bits: int = RANGE_BITS
 ) -> DataFrame:
-    """1-based rank of ``key`` (ascending, unique within a partition).
-
-    ``size`` is the exact row count of each partition.  Partitions up to
-    ``window_limit`` rows are ranked by a plain window; in larger ones
-    rank = rows in earlier quantile buckets + position inside the bucket, so
-    each ordering task holds one bucket, not a whole partition.
-    """
-    small = df.where(F.col(size) <= window_limit)
-    direct = small.withColumn(rank_col, F.row_number().over(Window.partitionBy(*part_cols).orderBy(key)).cast("long"))
-    if largest is not None and largest <= window_limit:
-        return direct
-    large = df.where(F.col(size) > window_limit)
-    b = _bucketed(large, part_cols, key, buckets, accuracy)
-    offsets = _bucket_offsets(b, part_cols).select(*part_cols, "_bucket", "_before")
-    w = Window.partitionBy(*part_cols, "_bucket").orderBy(key)
-    split = (
-        b.join(offsets, part_cols + ["_bucket"])
-        .withColumn(rank_col, (F.col("_before") + F.row_number().over(w)).cast("long"))
-        .drop("_bucket", "_before")
-    )
-    return direct.unionByName(split)
-
-
-def weight_classes(rows: DataFrame, packs: DataFrame, group_cols: list[str]) -> DataFrame:
     """Collapse rows into (group, weight) classes with their floor, remainder
     and cut-off status.
 
-    ``rows``: group_cols + ``wt`` (long integer weight).  ``packs``:
+    ``rows``: group_cols, ``wt`` (long integer weight) and ``order_col``.  ``packs``:
     group_cols + ``packs`` (long).  Groups without a packs row get 0 packs.
 
-    Returns group_cols + wt, n, total_weight, packs, base, rem, spare,
+    Returns group_cols + wt, n, ranges (row count per range of order keys), total_weight, packs, base, rem, spare,
     rem_before (rows of the group with a larger remainder), rem_rows (rows
     sharing this remainder) and status: 'win' (every row gets a spare pack),
     'cut' (only the first ``k_cut`` rows by order key do), 'lose', or null
@@ -164,7 +64,12 @@ def weight_classes(rows: DataFrame, packs: DataFrame, group_cols: list[str]) ->
     The class table has one row per distinct weight of a group, so the
     group-wide sums below are windows over that small table, not over rows.
     """
-    classes = rows.groupBy(*group_cols, "wt").agg(F.count(F.lit(1)).alias("n"))
+    per_range = rows.groupBy(*group_cols, "wt", key_range(order_col, range_bits).alias("_range")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    classes = per_range.groupBy(*group_cols, "wt").agg(
+        F.sum("_n").alias("n"), F.collect_list(F.struct("_range", "_n")).alias("ranges")
+    )
     g = Window.partitionBy(*group_cols)
     c = (
         classes.join(packs.select(*group_cols, "packs"), group_cols, "left")
@@ -176,7 +81,7 @@ def weight_classes(rows: DataFrame, packs: DataFrame, group_cols: list[str]) ->
     c = (
         c.withColumn("_num", (F.col("wt").cast(DEC) * F.col("packs").cast(DEC)).cast(DEC))
         .withColumn("base", F.when(positive, F.expr("_num div total_weight")).otherwise(F.lit(0)).cast("long"))
-        .withColumn("rem", F.when(positive, F.col("_num") % F.col("total_weight")).cast(DEC))
+        .withColumn("rem", F.when(positive, F.col("_num") % F.col("total_weight")).otherwise(F.lit(0)).cast(DEC))
         .drop("_num")
         .withColumn("spare", (F.col("packs") - F.sum(F.col("base") * F.col("n")).over(g)).cast("long"))
     )
@@ -200,20 +105,30 @@ def weight_classes(rows: DataFrame, packs: DataFrame, group_cols: list[str]) ->
     )
 
 
-def materialized_classes(rows: DataFrame, packs: DataFrame, group_cols: list[str]) -> tuple[DataFrame, int, int]:
-    """The weight-class table written to the checkpoint folder, with the
-    largest tied class at a cut-off and the largest remainder class.
-
-    The class table is small (one row per distinct weight of a group) and is
-    read several times, so it is computed once and its lineage cut; the two
-    sizes let the plan skip the bucketed ordering when no class needs it.
-    """
-    classes = materialize(weight_classes(rows, packs, group_cols), "weight-classes")
-    sizes = classes.agg(
-        F.max(F.when(F.col("status") == "cut", F.col("rem_rows"))).alias("cut"),
-        F.max("rem_rows").alias("any"),
-    ).first()
-    return classes, int(sizes["cut"] or 0), int(sizes["any"] or 0)
+def last_winners(
+    rows: DataFrame, classes: DataFrame, group_cols: list[str], order_col: str, range_bits: int = RANGE_BITS
+) -> DataFrame:
+    """group_cols + ``_cut_ord``: the order key of the last tied row to get a
+    spare pack, for every group whose spare packs run out within a tie."""
+    tied = classes.where(F.col("status") == "cut")
+    counts = (
+        tied.select(*group_cols, "k_cut", F.inline("ranges"))
+        .groupBy(*group_cols, "_range")
+        .agg(F.sum("_n").alias("_n"), F.max("k_cut").alias("k_cut"))
+    )
+    holds_last = (F.col("_before") < F.col("k_cut")) & (F.col("_before") + F.col("_n") >= F.col("k_cut"))
+    target = (
+        rows_before(counts, group_cols)
+        .where(holds_last)
+        .select(*group_cols, "_range", (F.col("k_cut") - F.col("_before")).cast("int").alias("_k"))
+    )
+    wanted = tied.select(*group_cols, "wt").join(target, group_cols)
+    return (
+        rows.select(*group_cols, "wt", order_col, key_range(order_col, range_bits).alias("_range"))
+        .join(wanted, [*group_cols, "wt", "_range"])
+        .groupBy(*group_cols)
+        .agg(F.element_at(F.sort_array(F.collect_list(order_col)), F.max("_k")).alias("_cut_ord"))
+    )
 
 
 def apportion(
@@ -222,8 +137,7 @@ def apportion(
     group_cols: list[str],
     order_col: str = "row_ord",
     pack: int = 12,
-    buckets: int = DEFAULT_BUCKETS,
-    window_limit: int = DEFAULT_WINDOW_LIMIT,
+    range_bits: int = RANGE_BITS,
 ) -> DataFrame:
     """Split each group's packs across its rows by largest remainder.
 
@@ -231,34 +145,30 @@ def apportion(
     ungraded) and ``order_col`` (unique within a group; ties go to the lower
     value).  ``packs`` carries group_cols + ``packs``.  Returns ``rows`` plus
     ``units`` = pack * (floor + spare pack), 0 when the group's weight is 0.
+
+    The class table is small and read several times, so it is written once
+    under the checkpoint folder.
     """
-    classes, largest_cut, _ = materialized_classes(rows, packs, group_cols)
-    tied = rows.join(
-        classes.where(F.col("status") == "cut").select(*group_cols, "wt", "k_cut", "rem_rows"),
-        group_cols + ["wt"],
-    )
-    cut = kth_smallest(
-        tied.select(*group_cols, order_col, "k_cut", "rem_rows"),
-        group_cols,
-        order_col,
-        "k_cut",
-        "rem_rows",
-        window_limit=window_limit,
-        buckets=buckets,
-        largest=largest_cut,
-    )
-    info = classes.select(*group_cols, "wt", "base", "status").join(
-        cut.withColumnRenamed("kth", "_cut_ord"), group_cols, "left"
+    classes = materialize(weight_classes(rows, packs, group_cols, order_col, range_bits), "weight-classes")
+    cut = last_winners(rows, classes, group_cols, order_col, range_bits)
+    info = (
+        classes.where(F.col("wt") > 0)
+        .select(*group_cols, F.col("wt").alias("_class"), "base", "status")
+        .join(cut, group_cols, "left")
     )
     extra = (
         F.when(F.col("status") == "win", F.lit(1))
         .when((F.col("status") == "cut") & (F.col(order_col) <= F.col("_cut_ord")), F.lit(1))
         .otherwise(F.lit(0))
     )
+    # Rows without weight get nothing: their remainder is 0, and there are
+    # never more spare packs than rows with a remainder.
+    spread = -1 - F.pmod(F.col(order_col), F.lit(SPREAD))
     return (
-        rows.join(info, group_cols + ["wt"])
-        .withColumn("units", (F.lit(pack) * (F.col("base") + extra)).cast("long"))
-        .drop("base", "status", "_cut_ord")
+        rows.withColumn("_class", F.when(F.col("wt") > 0, F.col("wt")).otherwise(spread).cast("long"))
+        .join(info, [*group_cols, "_class"], "left")
+        .withColumn("units", F.coalesce(F.lit(pack) * (F.col("base") + extra), F.lit(0)).cast("long"))
+        .select(*rows.columns, "units")
     )
 
 
@@ -268,32 +178,30 @@ def apportion_breakdown(
     group_cols: list[str],
     order_col: str = "row_ord",
     pack: int = 12,
-    buckets: int = DEFAULT_BUCKETS,
-    window_limit: int = DEFAULT_WINDOW_LIMIT,
+    range_bits: int = RANGE_BITS,
 ) -> DataFrame:
     """Like :func:`apportion`, with every step shown per row.
 
     Adds total_weight, packs, quota (exact quota as double, 0 when the total
     is 0), base, rank (by remainder descending, then order key; null when the
-    total is 0), extra and units.
+    total is 0), extra and units.  A rank is the number of rows in earlier
+    ranges plus the position within the range, so no task sorts a whole group.
     """
-    classes, _, largest_class = materialized_classes(rows, packs, group_cols)
-    joined = rows.join(
-        classes.select(*group_cols, "wt", "total_weight", "packs", "base", "rem", "spare", "rem_before", "rem_rows"),
-        group_cols + ["wt"],
+    classes = materialize(weight_classes(rows, packs, group_cols, order_col, range_bits), "weight-classes")
+    same_rem = [*group_cols, "rem"]
+    counts = classes.select(*same_rem, F.inline("ranges")).groupBy(*same_rem, "_range").agg(F.sum("_n").alias("_n"))
+    within = Window.partitionBy(*same_rem, "_range").orderBy(order_col)
+    ranked = (
+        rows.withColumn("_range", key_range(order_col, range_bits))
+        .join(
+            classes.select(*group_cols, "wt", "total_weight", "packs", "base", "rem", "spare", "rem_before"),
+            [*group_cols, "wt"],
+        )
+        .join(rows_before(counts, same_rem).drop("_n"), [*same_rem, "_range"])
+        .withColumn("_position", F.col("rem_before") + F.col("_before") + F.row_number().over(within))
     )
-    ranked = exact_rank(
-        joined,
-        group_cols + ["rem"],
-        order_col,
-        "rem_rows",
-        "_rank_in_rem",
-        window_limit=window_limit,
-        buckets=buckets,
-        largest=largest_class,
-    ).drop("rem_rows")
     positive = F.col("total_weight") > 0
-    rank = F.when(positive, F.col("rem_before") + F.col("_rank_in_rem")).cast("long")
+    rank = F.when(positive, F.col("_position")).cast("long")
     quota = F.when(
         positive,
         (F.col("wt").cast(DEC) * F.col("packs").cast(DEC)).cast("double") / F.col("total_weight").cast("double"),
@@ -304,5 +212,5 @@ def apportion_breakdown(
         .withColumn("quota", quota)
         .withColumn("extra", extra.cast("int"))
         .withColumn("units", (F.lit(pack) * (F.col("base") + F.col("extra"))).cast("long"))
-        .drop("_rank_in_rem", "rem", "spare", "rem_before")
+        .drop("_position", "_range", "_before", "rem", "spare", "rem_before")
     )

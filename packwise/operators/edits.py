@@ -100,15 +100,16 @@ def apply_score_edits(scores_long: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def reallocate_after_edits(
-    scores_long: DataFrame, budget_long: DataFrame, edits: DataFrame, pack: int = DEFAULT_PACK
+    scores_long: DataFrame,
+    budget_long: DataFrame,
+    edits: DataFrame,
+    pack: int = DEFAULT_PACK,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The whole plan recomputed on the edited scores, with ``edited``."""
+    """The whole plan recomputed on the edited scores, with ``edited`` and the
+    columns named in ``carry``."""
     edited = apply_score_edits(scores_long, latest_edits(edits))
-    plan = allocate(edited, budget_long, pack=pack)
-    flags = edited.select("sku", "market", "edited")
-    return plan.join(flags, ["sku", "market"]).select(
-        "division", "sku", "market", "row_ord", "score", "units", "edited"
-    )
+    return allocate(edited, budget_long, pack=pack, carry=("edited", *carry))
 
 
 def plan_change_log(
@@ -165,9 +166,8 @@ def plan_change_log(
         F.when(st._from.isNotNull(), st._new_wt).otherwise(group_rows.wt).alias("wt"),
     )
     # The join above repeats each group's rows once per edit day, so its
-    # output is far larger than its input; spread it by group before use.
-    parallelism = asof.sparkSession.sparkContext.defaultParallelism
-    asof = materialize(asof.repartition(parallelism, "day", "division", "market"), "replayed-rows")
+    # output is far larger than its input; it is written in even parts.
+    asof = materialize(asof.hint("rebalance"), "replayed-rows")
     packs = budget_packs(budget_long, pack).join(touched, GROUP)
     after = apportion(asof, packs, ["day", *GROUP], order_col="row_ord", pack=pack)
     initial = allocate(scores_long, budget_long, pack=pack).select("sku", "market", F.col("units").alias("_units0"))

@@ -1,7 +1,8 @@
 """Named planning queries over a folder of input tables.
 
 Each function takes ``(spark, data_dir)`` -- ``data_dir`` holds the input
-tables as ``<name>.parquet`` -- and returns a lazy DataFrame.  They are the
+tables as ``<name>.parquet`` -- and returns a DataFrame.  Plan queries compute
+the small table of weight classes when called, the rest is lazy.  They are the
 building blocks of the jobs in :mod:`packwise.plans.jobs` and the catalogue of
 reports a planning team runs.
 """
@@ -26,6 +27,7 @@ from packwise.sources.markets import markets_frame
 
 DEFAULT_DIVISION = "ATHLETIC M"
 DEFAULT_CATALOG_GROUP = "G1"
+CATALOG_COLUMNS = ("style", "catalog_group")
 
 
 # ----------------------------------------------------------------- catalog
@@ -94,15 +96,9 @@ def _plan(inp: PlanningInputs, pack: int = DEFAULT_PACK) -> DataFrame:
     return allocation.allocate(inp.scores_long(), inp.budget_long(pack=pack), pack=pack)
 
 
-def _styles(inp: PlanningInputs) -> DataFrame:
-    return inp.clean_catalog().select("sku", "style", "catalog_group")
-
-
-
-def _plan_with_catalog(inp: PlanningInputs, plan: DataFrame | None = None) -> DataFrame:
-    """Plan rows with each SKU's style and catalog group from the clean catalog."""
-    plan = _plan(inp) if plan is None else plan
-    return plan.join(_styles(inp), "sku")
+def _plan_with_catalog(inp: PlanningInputs) -> DataFrame:
+    """Plan rows with each SKU's style and catalog group."""
+    return allocation.allocate(inp.scores_long(), inp.budget_long(), carry=CATALOG_COLUMNS)
 
 
 # ------------------------------------------------------------ catalog lists
@@ -388,8 +384,8 @@ def catalog_score_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.withColumn("issue", score_issue("raw")).where(F.col("issue").isNotNull())
 
 
-def _reallocated(inp: PlanningInputs) -> DataFrame:
-    return edit_ops.reallocate_after_edits(inp.scores_long(), inp.budget_long(), inp.edits())
+def _reallocated(inp: PlanningInputs, carry: tuple[str, ...] = ()) -> DataFrame:
+    return edit_ops.reallocate_after_edits(inp.scores_long(), inp.budget_long(), inp.edits(), carry=carry)
 
 
 def reallocate_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,7 +396,7 @@ def reallocate_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage per division and market after buyers' edits."""
     inp = PlanningInputs(spark, data_dir)
-    return reports.coverage_after_edits(_plan_with_catalog(inp, _reallocated(inp)))
+    return reports.coverage_after_edits(_reallocated(inp, CATALOG_COLUMNS))
 
 
 def export_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,8 +104,8 @@ def catalog_quarantine(raw: DataFrame, markets: tuple[Market, ...] = DEFAULT_MAR
 
 
 def scores_long(clean: DataFrame, markets: tuple[Market, ...] = DEFAULT_MARKETS) -> DataFrame:
-    """One row per SKU and market: row_ord, sku, style, division, market,
-    market_ord, score, units.  A narrow transformation, no shuffle."""
+    """One row per SKU and market: row_ord, sku, style, catalog_group, division,
+    market, market_ord, score, units.  A narrow transformation, no shuffle."""
     entries = [
         F.struct(
             F.lit(m.market).alias("market"),
@@ -115,7 +115,7 @@ def scores_long(clean: DataFrame, markets: tuple[Market, ...] = DEFAULT_MARKETS)
         )
         for m in markets
     ]
-    return clean.select("row_ord", "sku", "style", "division", F.inline(F.array(*entries)))
+    return clean.select("row_ord", "sku", "style", "catalog_group", "division", F.inline(F.array(*entries)))
 
 
 def catalog_from_long(plan: DataFrame, clean: DataFrame, markets: tuple[Market, ...] = DEFAULT_MARKETS) -> DataFrame:

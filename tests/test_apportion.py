@@ -1,5 +1,5 @@
-"""Largest-remainder apportionment: worked examples, properties, and the
-bucketed ordering path against the plain one."""
+"""Largest-remainder apportionment: worked examples, properties, and
+ties spread over many ranges of order keys."""
 
 import random
 
@@ -104,13 +104,12 @@ def test_matches_brute_force_and_laws(spark):
                 assert u == 0
 
 
-def test_bucketed_ordering_equals_plain_window(spark):
-    # A window limit of 1 row sends every tied class through the quantile
-    # bucket path; the result must not change.
+def test_width_of_key_ranges_changes_nothing(spark):
+    # Ranges of 1 and 4 keys spread every tie over many ranges.
     groups = random_groups(11)
     plain = run(spark, groups)
-    split = run(spark, groups, window_limit=1, buckets=4)
-    assert plain == split
+    assert plain == {g: brute_force(*group) for g, group in groups.items()}
+    assert plain == run(spark, groups, range_bits=0) == run(spark, groups, range_bits=2)
 
 
 def test_breakdown_ranks_and_units(spark):
@@ -119,8 +118,8 @@ def test_breakdown_ranks_and_units(spark):
     df = spark.createDataFrame(rows, ROW_SCHEMA).withColumn("wt", score_weight_micros("score"))
     packs = spark.createDataFrame([(g, -(-b // 12)) for g, (b, _) in groups.items()], "g string, packs long")
     plain = {(r.g, r.row_ord): r.units for r in apportion(df, packs, ["g"]).collect()}
-    for limit in (1_000_000, 1):
-        bd = apportion_breakdown(df, packs, ["g"], window_limit=limit, buckets=4).collect()
+    for bits in (16, 2):
+        bd = apportion_breakdown(df, packs, ["g"], range_bits=bits).collect()
         assert {(r.g, r.row_ord): r.units for r in bd} == plain
         by_group = {}
         for r in bd:
