@@ -1,48 +1 @@
 """Column expressions used across the planning jobs."""
-
-from packwise.functions.csv import csv_fields, field_by_name, strip_cr
-from packwise.functions.numeric import DEFAULT_PACK, min_max_scale, round_up_to_pack, row_total
-from packwise.functions.scores import (
-    NUMBER_PATTERN,
-    coerce_score,
-    is_cleared,
-    number_value,
-    parse_score,
-    score_issue,
-    score_weight_micros,
-)
-from packwise.functions.text import (
-    MISSING_TEXT,
-    alias_country,
-    country_from_filename,
-    division_gender,
-    key_text,
-    product_key,
-    progress_label,
-    year_month,
-)
-
-__all__ = [
-    "DEFAULT_PACK",
-    "MISSING_TEXT",
-    "NUMBER_PATTERN",
-    "alias_country",
-    "coerce_score",
-    "country_from_filename",
-    "csv_fields",
-    "division_gender",
-    "field_by_name",
-    "is_cleared",
-    "key_text",
-    "min_max_scale",
-    "number_value",
-    "parse_score",
-    "product_key",
-    "progress_label",
-    "round_up_to_pack",
-    "row_total",
-    "score_issue",
-    "score_weight_micros",
-    "strip_cr",
-    "year_month",
-]

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from packwise.functions.numeric import min_max_scale, row_total
 from packwise.functions.text import progress_label
+from packwise.operators.apportion import key_range, rows_before
+from packwise.session import materialize
 from packwise.sources.markets import DEFAULT_MARKETS, Market, column_suffix
 
 # ------------------------------------------------------------------ helpers
@@ -69,15 +71,27 @@ def list_catalog_groups(clean: DataFrame) -> DataFrame:
 
 
 def list_styles(clean: DataFrame) -> DataFrame:
-    styles = clean.select("division", "style").distinct()
-    return position_by(styles, [codepoint_key("style")], ["division"]).select("division", "style", "position")
+    """Each division's styles with their position in code-point order.
+
+    Styles are dealt to tasks by range, so a position is the number of the
+    division's styles in earlier ranges plus the position within the range.
+    The ranges are drawn anew in every run, hence the written table.
+    """
+    ranges = clean.select("division", "style").distinct().repartitionByRange("division", "style")
+    styles = materialize(ranges.withColumn("_range", F.spark_partition_id()), "styles")
+    counts = styles.groupBy("division", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = rows_before(counts, ["division"]).select(F.col("division").alias("_of"), F.col("_range").alias("_at"), "_before")
+    ranked = position_by(styles, [codepoint_key("style")], ["division", "_range"])
+    same_range = F.col("division").eqNullSafe(F.col("_of")) & (F.col("_range") == F.col("_at"))
+    return ranked.join(before, same_range).select("division", "style", (F.col("_before") + F.col("position")).alias("position"))
 
 
 def style_cards(clean: DataFrame) -> DataFrame:
     """One card per style: descriptive fields of its first row, SKUs in order.
 
-    The SKU list of a style is bounded by its colours (a style groups a
-    handful of colourways), so collecting it per style is safe.
+    A card lists all SKUs of its style, so the longest card grows with the
+    catalog (rows without a style share one).  Positions are counted per range
+    of first rows; no task sorts all cards.
     """
     first = F.min_by(
         F.struct("price", "outsole", "key_item", "features", "description"), F.col("row_ord")
@@ -87,11 +101,13 @@ def style_cards(clean: DataFrame) -> DataFrame:
         first.alias("_first"),
         F.sort_array(F.collect_list(F.struct("row_ord", "sku"))).alias("_skus"),
     )
-    cards = position_by(cards, ["first_row_ord"])
-    return cards.select(
+    firsts = clean.groupBy("style").agg(F.min("row_ord").alias("first_row_ord"))
+    counts = firsts.groupBy(key_range("first_row_ord").alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+    cards = position_by(cards.withColumn("_range", key_range("first_row_ord")), ["first_row_ord"], ["_range"])
+    return cards.join(rows_before(counts, []), "_range").select(
         "style",
         "first_row_ord",
-        "position",
+        (F.col("_before") + F.col("position")).alias("position"),
         "_first.price",
         "_first.outsole",
         "_first.key_item",

@@ -77,7 +77,8 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     cand_lines = lines.join(candidates.select("file_name", "original"), "file_name").select(
         "file_name", "original", "line_no", F.col("line").alias("_line")
     )
-    orig_lines = lines.select(F.col("file_name").alias("original"), "line_no", F.col("line").alias("_orig_line"))
+    originals = candidates.select(F.col("original").alias("file_name"))
+    orig_lines = lines.join(originals, "file_name", "left_semi").select(F.col("file_name").alias("original"), "line_no", F.col("line").alias("_orig_line"))
     matched = (
         cand_lines.join(orig_lines, ["original", "line_no"])
         .where(F.col("_line") == F.col("_orig_line"))

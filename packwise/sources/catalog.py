@@ -8,7 +8,7 @@ SKU repeats an earlier row, so that SKU is a key from then on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packwise.functions.scores import coerce_score
@@ -20,6 +20,11 @@ REQUIRED_COLUMNS = ("row_ord", "sku", "style", "color", "division")
 DESCRIPTIVE_COLUMNS = ("catalog_group", "price", "outsole", "key_item", "features", "description")
 
 
+def named(column: str) -> Column:
+    """The column of exactly this name, whatever characters it holds."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
 def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a raw catalog table with all its columns.
 
@@ -41,7 +46,8 @@ def normalize_catalog(raw: DataFrame, markets: tuple[Market, ...] = DEFAULT_MARK
     """Typed, wide catalog with text keys, coerced scores and defaulted units.
 
     A missing market score column is added as null (ungraded), a missing
-    units column as 0.  A negative score fails the job.
+    units column as 0.  A negative score fails the job.  Columns that planning
+    doesn't know are kept as they are, after the others.
     """
     check_catalog_columns(raw)
     cols = set(raw.columns)
@@ -65,7 +71,8 @@ def normalize_catalog(raw: DataFrame, markets: tuple[Market, ...] = DEFAULT_MARK
     for m in markets:
         units = F.col(m.units_column) if m.units_column in cols else F.lit(None)
         out.append(F.coalesce(units.cast("long"), F.lit(0).cast("long")).alias(m.units_column))
-    return raw.select(*out)
+    known = {*REQUIRED_COLUMNS, *DESCRIPTIVE_COLUMNS}.union(*((m.score_column, m.units_column) for m in markets))
+    return raw.select(*out, *(named(c) for c in raw.columns if c not in known))
 
 
 def first_rows_per_sku(catalog: DataFrame) -> DataFrame:
@@ -83,7 +90,7 @@ def split_repeated_skus(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     firsts = first_rows_per_sku(catalog)
     kept_keys = firsts.select("sku", F.col("kept_row_ord").alias("row_ord"))
-    clean = catalog.join(kept_keys, ["sku", "row_ord"], "left_semi").select(*catalog.columns)
+    clean = catalog.join(kept_keys, ["sku", "row_ord"], "left_semi").select(*map(named, catalog.columns))
     quarantine = (
         catalog.select("row_ord", "sku")
         .join(kept_keys, ["sku", "row_ord"], "left_anti")
@@ -133,10 +140,11 @@ def catalog_from_long(plan: DataFrame, clean: DataFrame, markets: tuple[Market,
     wide = plan.groupBy("sku").agg(*aggs)
     base_cols = [c for c in clean.columns if not any(c in (m.score_column, m.units_column) for m in markets)]
     ordered = base_cols + [m.score_column for m in markets] + [m.units_column for m in markets]
-    joined = clean.select(*base_cols).join(wide, "sku", "left")
+    units = {m.units_column for m in markets}
+    joined = clean.select(*map(named, base_cols)).join(wide, "sku", "left")
     return joined.select(
         *[
-            (F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) if c.startswith("units_") else F.col(c))
+            (F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) if c in units else named(c))
             for c in ordered
         ]
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from packwise.sources.catalog import DESCRIPTIVE_COLUMNS, catalog_from_long
+from packwise.sources.catalog import DESCRIPTIVE_COLUMNS, catalog_from_long, named
 from packwise.sources.markets import DEFAULT_MARKETS, Market
 
 
@@ -25,8 +25,11 @@ def export_columns(markets: tuple[Market, ...] = DEFAULT_MARKETS) -> list[str]:
 
 def export_frame(clean: DataFrame, plan: DataFrame, markets: tuple[Market, ...] = DEFAULT_MARKETS) -> DataFrame:
     """The wide export: clean catalog rows with scores and units from ``plan``
-    (long rows with sku, market, score, units)."""
-    return catalog_from_long(plan, clean, markets).select(*export_columns(markets))
+    (long rows with sku, market, score, units).  Columns of the catalog that
+    planning doesn't know come last, unchanged."""
+    columns = export_columns(markets)
+    others = [named(c) for c in clean.columns if c not in columns]
+    return catalog_from_long(plan, clean, markets).select(*columns, *others)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> str:

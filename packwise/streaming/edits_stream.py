@@ -188,15 +188,11 @@ def run_plan_refresh_stream(
         tables.write_version("current_scores", current, batch_id, attempt)
         edited = apply_score_edits(scores, current)
         if first:
-            plan = allocate(edited, budget_long, pack=pack).join(
-                edited.select("sku", "market", "edited"), ["sku", "market"]
-            )
+            plan = allocate(edited, budget_long, pack=pack, carry=("edited",))
         else:
             touched = batch.join(keys, ["sku", "market"]).select("division", "market").distinct()
             fresh_rows = edited.join(touched, ["division", "market"], "left_semi")
-            fresh = allocate(fresh_rows, budget_long, pack=pack).join(
-                fresh_rows.select("sku", "market", "edited"), ["sku", "market"]
-            )
+            fresh = allocate(fresh_rows, budget_long, pack=pack, carry=("edited",))
             kept = previous.join(touched, ["division", "market"], "left_anti")
             plan = kept.unionByName(fresh.select(*PLAN_SCHEMA.fieldNames()))
         tables.write_version("plan", plan.select(*PLAN_SCHEMA.fieldNames()), batch_id, attempt)
@@ -215,7 +211,7 @@ def run_plan_refresh_stream(
     query.awaitTermination()
     if not tables.commits().limit(1).count():
         edited = apply_score_edits(scores, spark.createDataFrame([], LATEST_SCHEMA))
-        return allocate(edited, budget_long, pack=pack).join(edited.select("sku", "market", "edited"), ["sku", "market"])
+        return allocate(edited, budget_long, pack=pack, carry=("edited",))
     return tables.latest_version("plan", PLAN_SCHEMA)
 
 
