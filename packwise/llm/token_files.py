@@ -110,8 +110,10 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, out: str, end_id: int, bl
         tokenizer = spark.sparkContext.broadcast(file.read())
     end = np.array([end_id], "<u4").tobytes()
 
-    sample = docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).filter("text is not null")
-    rows = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS).collect()
+    # Ids are drawn first, so that tasks don't each send their texts to the driver.
+    drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS).collect()
+    sample = docs.filter(F.col("doc_id").isin([r.doc_id for r in drawn])).filter("text is not null")
+    rows = sample.select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).limit(SAMPLE_DOCS).collect()
     dictionary = train_dictionary([ids + end for ids in WordEncoder(tokenizer.value).encode([r.text for r in rows])])
     name = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(name, dictionary)], "dictionary_hash string, content binary").coalesce(1).write.parquet(
