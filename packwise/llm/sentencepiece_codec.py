@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -63,6 +64,7 @@ class PieceCodec:
             bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else b"" if self.model.is_control(i) else p.encode()
             for i, p in enumerate(pieces)
         ]
+        self.pieces = pa.array(self.raw, pa.binary())
         self.words = WordMemory(self.encode_words)
 
     def encode_words(self, words: list[str]) -> list[bytes]:
@@ -104,10 +106,12 @@ class PieceCodec:
     def encode(self, texts: list[str]) -> list[bytes]:
         return self.words.join([_UNITS.findall(self.model.normalize(t)) for t in texts])
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of the ids; the space the model puts first is taken off."""
-        text = b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace").replace(MARK, " ")
-        return text[1:] if text.startswith(" ") else text
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids; the space the model puts first is taken off."""
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self.pieces.take(ids.flatten()))
+        texts = [raw.decode("utf-8", "replace").replace(MARK, " ") for raw in pc.binary_join(pieces, b"").to_pylist()]
+        return [t[1:] if t.startswith(" ") else t for t in texts]
 
 
 @lru_cache(maxsize=2)
@@ -146,7 +150,7 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model.value)
         for batch in batches:
-            texts = [codec.decode(ids.as_py() or []) for ids in batch.column("ids")]
+            texts = codec.decode(batch.column("ids"))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
