@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packwise.functions.text import MISSING_TEXT
+from packwise.functions.text import MISSING_TEXT, division_gender
 
 _DEC = "decimal(38,0)"
 
@@ -42,6 +42,23 @@ def division_trends(monthly: DataFrame, divisions: DataFrame) -> DataFrame:
     )
 
 
+def label_mismatches(parsed: DataFrame, divisions: DataFrame) -> DataFrame:
+    """Labels that start with no catalog division, per file that holds them.
+
+    ``parsed`` has the typed lines of accepted files.
+    """
+    label = division_gender("sales_division", "gender").alias("division_gender")
+    held = parsed.groupBy(label, "file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("line_no").alias("first_line_no"),
+        F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("sales"),
+    )
+    known = label_prefixes(held.select("division_gender").distinct()).join(
+        divisions.select(F.col("division").alias("prefix")), "prefix", "left_semi"
+    )
+    return held.join(known, "division_gender", "left_anti")
+
+
 def sales_trend(monthly: DataFrame, division: str) -> DataFrame:
     """The trend of one division: rows whose label starts with it."""
     kept = monthly.where(F.col("division_gender").startswith(F.lit(division))).withColumn("division", F.lit(division))

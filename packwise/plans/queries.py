@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from packwise.functions.numeric import DEFAULT_PACK
 from packwise.functions.scores import score_issue
 from packwise.functions.text import key_text
-from packwise.operators import allocation, reports, sales_reports, saved_plans
+from packwise.operators import allocation, key_repair, reports, sales_reports, saved_plans, score_log
 from packwise.operators import edits as edit_ops
-from packwise.session import new_work_path
+from packwise.session import materialize, new_work_path
 from packwise.sources import catalog as catalog_src
 from packwise.sources import export as export_src
 from packwise.plans.inputs import PlanningInputs
@@ -350,6 +350,10 @@ def plan_vs_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = PlanningInputs(spark, data_dir)
     return sales_reports.plan_vs_history(_plan(inp), _ingest(inp)[2], markets_frame(spark, inp.markets))
 
+def sales_label_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales labels that belong to no catalog division, and their files."""
+    divisions = PlanningInputs(spark, data_dir).clean_catalog().select("division")
+    return sales_reports.label_mismatches(parsed_sales_lines(spark, data_dir), divisions)
 
 
 # -------------------------------------------------------------------- edits
@@ -435,4 +439,51 @@ def compare_saved_plans(spark: SparkSession, data_dir: str, before: str = "P01",
     return saved_plans.compare_saved_plans(inp.table("saved_plans"), before, after, inp.markets)
 
 
+def merge_saved_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plan recomputed on the scores of all buyers' latest saved plans.
+
+    The merged scores and units are also written as a catalog, so that planning
+    can go on from them.
+    """
+    inp = PlanningInputs(spark, data_dir)
+    merged = saved_plans.merge_saved_scores(inp.scores_long(), inp.table("saved_plans"), inp.markets)
+    plan = materialize(allocation.allocate(merged, inp.budget_long(), carry=("source_plan",)), "merged-plan")
+    export_src.write_table(
+        export_src.export_frame(inp.clean_catalog(), plan, inp.markets), new_work_path(spark, "merged-catalog")
+    )
+    return plan
+
+
+def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score that buyers edited, with the values it had and when."""
+    inp = PlanningInputs(spark, data_dir)
+    return materialize(score_log.score_history(inp.scores_long(), inp.edits()), "score-history")
+
+
+def score_edit_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late score edits arrive, per market text and day."""
+    return score_log.score_edit_latency(PlanningInputs(spark, data_dir).edits())
+
+
+def key_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget divisions and edit keys that miss the catalog by case or white
+    space only, with what they probably mean."""
+    inp = PlanningInputs(spark, data_dir)
+    clean, edits = inp.clean_catalog(), edit_ops.distinct_edits(inp.edits())
+    budget = budget_src.first_division_rows(budget_src.drop_footer(inp.budget_raw()))
+
+    def uses(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(F.col(key).alias("key_text")).agg(F.count(F.lit(1)).alias("uses"))
+
+    def targets(rows: DataFrame, key: str) -> DataFrame:
+        return rows.select(F.col(key).alias("target"))
+
+    markets = markets_frame(spark, inp.markets)
+    return (
+        key_repair.near_targets("budget_division", uses(budget, "division"), targets(clean, "division"))
+        .union(key_repair.near_targets("edit_sku", uses(edits, "sku"), targets(clean, "sku")))
+        .union(key_repair.near_targets("edit_market", uses(edits, "market"), targets(markets, "market")))
+    )
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
