@@ -7,7 +7,7 @@ surname also hold one certain address, the surname alone points to it.
 
 How strongly a word reveals an entity is estimated from co-occurrence over the
 whole corpus.  Of the log2(N / n_e) bits that single out an entity found in n_e
-of N documents, a word near it gives away log2(P(entity | word) / P(entity)).
+of N documents, a word gives away log2(P(entity | word) / P(entity)).
 Words that give away ``generalise_at`` of these bits or more, in at least
 ``min_docs`` documents, become spans too, wherever they occur; from
 ``remove_at`` on they are taken out of the text instead of generalised.
@@ -16,7 +16,7 @@ Words that give away ``generalise_at`` of these bits or more, in at least
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +39,6 @@ _PHONE = regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = regex.compile(r"[0-9]")
 _WORD = regex.compile(r"[^\W\d_]{3,}")
 
-# Words looked at on each side of an identifier, within so many characters.
-NEAR_WORDS = 8
-NEAR_CHARS = 200
 # Candidate words are looked up in a bit map of fixed size before an exact join.
 MAP_BITS = 1 << 20  # a power of two
 
@@ -78,53 +75,81 @@ def _map_place(word: str) -> int:
     return xxhash.xxh64_intdigest(word, 42) % MAP_BITS
 
 
-def _near(text: str, spans: list[tuple[str, int, int]]) -> set[tuple[str, str]]:
-    """(word, entity) for the words around each identifier, none inside one."""
-    pairs = set()
-    for kind, start, end in spans:
-        entity = text[start:end].lower()
-        if kind in ("card", "phone"):
-            entity = "".join(_DIGIT.findall(entity))
-        left = [m for m in _WORD.finditer(text, max(0, start - NEAR_CHARS), start)][-NEAR_WORDS:]
-        right = [m for m, _ in zip(_WORD.finditer(text, end, end + NEAR_CHARS), range(NEAR_WORDS), strict=False)]
-        for m in left + right:
-            if not any(a < m.end() and m.start() < b for _, a, b in spans):
-                pairs.add((m[0].lower(), f"{kind}:{entity}"))
-    return pairs
+def _entity(text: str, span: tuple[str, int, int]) -> str:
+    """What an identifier stands for, however it is written."""
+    kind, start, end = span
+    value = text[start:end].lower()
+    return f"{kind}:{''.join(_DIGIT.findall(value)) if kind in ('card', 'phone') else value}"
+
+
+def _free_words(text: str, spans: list[tuple[str, int, int]]) -> Iterator[regex.Match]:
+    """The words that touch none of the identifiers, which come by start."""
+    at = covered = 0
+    for m in _WORD.finditer(text):
+        while at < len(spans) and spans[at][1] < m.end():
+            covered = max(covered, spans[at][2])
+            at += 1
+        if m.start() >= covered:
+            yield m
 
 
 def revealing_words(
     docs: DataFrame, min_docs: int = 3, generalise_at: float = 0.8, remove_at: float = 0.95
 ) -> DataFrame:
-    """word and kind ('general' or 'remove') of the words that reveal entities."""
+    """word and kind ('general' or 'remove') of the words that reveal entities.
+
+    A word and an entity belong together wherever one document holds both.
+    Pairs are only built of entities in ``min_docs`` documents or more, and of
+    words that are in as many of their documents, but not in so many others
+    that no entity beside them could reach ``generalise_at``.
+    """
 
-    def nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [p for t in batch.column("text").to_pylist() if t for p in _near(t, identifiers(t))]
-            words, entities = zip(*pairs, strict=True) if pairs else ((), ())
+            rows, entities, words = [], [], []
+            for row, text in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                if spans := identifiers(text or ""):
+                    rows.append(row)
+                    entities.append(list({_entity(text, s) for s in spans}))
+                    words.append(list({m[0].lower() for m in _free_words(text, spans)}))
+            strings = pa.list_(pa.string())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.string()), pa.array(entities, pa.string())], ["word", "entity"]
+                [pa.array(rows, pa.int64()), pa.array(entities, strings), pa.array(words, strings)],
+                ["row", "entities", "words"],
             )
 
     text = docs.select("text")
+    numbered = text.select(F.monotonically_increasing_id().alias("row"), "text")
+    held = materialize(
+        numbered.mapInArrow(scan, "row long, entities array<string>, words array<string>"), "identifier-documents"
+    )
+    size = F.lit(max(2, text.count()))
+    entities = held.select("row", F.explode("entities").alias("entity"))
+    known = (
+        entities.groupBy("entity")
+        .agg(F.count(F.lit(1)).alias("entity_docs"))
+        .filter((F.col("entity_docs") >= min_docs) & (F.col("entity_docs") < size))
+        .withColumn("most_docs", F.col("entity_docs") * F.pow(size / F.col("entity_docs"), F.lit(1 - generalise_at)) + 1)
+    )
+    entities = materialize(entities.join(known, "entity"), "document-entities")
+    reach = entities.groupBy("row").agg(F.max("most_docs").alias("reach"))
+    words = held.join(reach, "row").select("row", "reach", F.explode("words").alias("word"))
+    often = words.groupBy("word").agg(F.count(F.lit(1)).alias("beside"), F.max("reach").alias("reach"))
+    often = materialize(often.filter(F.col("beside") >= min_docs).select("word", "reach"), "words-beside-entities")
+    able = often.join(_documents_with(text, often.select("word")), "word").filter(F.col("docs") <= F.col("reach"))
     pairs = (
-        text.mapInArrow(nearby, "word string, entity string")
-        .groupBy("word", "entity")
+        words.select("row", "word")
+        .join(able.select("word", "docs"), "word")
+        .join(entities, "row")
+        .filter(F.col("docs") <= F.col("most_docs"))
+        .groupBy("word", "entity", "docs", "entity_docs")
         .agg(F.count(F.lit(1)).alias("together"))
         .filter(F.col("together") >= min_docs)
     )
-    pairs = materialize(pairs, "word-entity-pairs")
-    seen = _documents_with(text, pairs.select("word").distinct())
-    # An entity is in at least as many documents as any one word is beside it.
-    size = F.lit(max(2, text.count()))
-    known = materialize(pairs.groupBy("entity").agg(F.max("together").alias("entity_docs")), "entities")
     given = F.log2(F.col("together") / F.col("docs") * size / F.col("entity_docs"))
     share = given / F.log2(size / F.col("entity_docs"))
     return (
-        pairs.join(known, "entity")
-        .filter(F.col("entity_docs") < size)
-        .join(seen, "word")
-        .groupBy("word")
+        pairs.groupBy("word")
         .agg(F.max(share).alias("share"))
         .filter(F.col("share") >= generalise_at)
         .select("word", F.when(F.col("share") >= remove_at, "remove").otherwise("general").alias("kind"))
@@ -139,23 +164,40 @@ def _bit_map(words: DataFrame) -> np.ndarray:
     return taken
 
 
+def _lookup(taken: np.ndarray) -> Callable[[Iterable[str]], set[str]]:
+    """A function that keeps the words whose places in the map are taken."""
+    known: dict[str, bool] = {}
+
+    def look(words: Iterable[str]) -> set[str]:
+        hits = set()
+        for word in words:
+            hit = known.get(word)
+            if hit is None:
+                if len(known) > 500_000:
+                    known.clear()
+                hit = known[word] = bool(taken[_map_place(word.lower())])
+            if hit:
+                hits.add(word)
+        return hits
+
+    return look
+
+
 def _documents_with(text: DataFrame, words: DataFrame) -> DataFrame:
-    """word and the number of documents that hold it, for the given words."""
+    """word and the number of documents that hold it outside identifiers, for
+    the given words."""
     wanted = text.sparkSession.sparkContext.broadcast(_bit_map(words))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken, known = wanted.value, {}
+        look, none = _lookup(wanted.value), not wanted.value.any()
         for batch in batches:
             counts: Counter[str] = Counter()
-            for text in batch.column("text"):
-                for word in set(_WORD.findall((text.as_py() or "").lower())):
-                    hit = known.get(word)
-                    if hit is None:
-                        if len(known) > 500_000:
-                            known.clear()
-                        hit = known[word] = bool(taken[_map_place(word)])
-                    if hit:
-                        counts[word] += 1
+            for text in () if none else batch.column("text"):
+                text = text.as_py() or ""
+                hits = look(set(_WORD.findall(text)))
+                if hits and (spans := identifiers(text)):
+                    hits &= {m[0] for m in _free_words(text, spans)}
+                counts.update({word.lower() for word in hits})
             yield pa.RecordBatch.from_arrays(
                 [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "docs"]
             )
@@ -176,23 +218,19 @@ def find_spans(docs: DataFrame, **thresholds: float) -> DataFrame:
     wanted = docs.sparkSession.sparkContext.broadcast(_bit_map(words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken, known = wanted.value, {}
+        look, none = _lookup(wanted.value), not wanted.value.any()
         for batch in batches:
             direct, possible = [], []
             for text in batch.column("text").to_pylist():
                 text = text or ""
                 spans = identifiers(text)
                 direct.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
-                found = []
-                for m in _WORD.finditer(text):
-                    word = m[0]
-                    hit = known.get(word)
-                    if hit is None:
-                        if len(known) > 500_000:
-                            known.clear()
-                        hit = known[word] = bool(taken[_map_place(word.lower())])
-                    if hit and not any(a < m.end() and m.start() < b for _, a, b in spans):
-                        found.append({"word": word.lower(), "start": m.start(), "end": m.end()})
+                hits = set() if none else look(set(_WORD.findall(text)))
+                found = [
+                    {"word": m[0].lower(), "start": m.start(), "end": m.end()}
+                    for m in (_free_words(text, spans) if hits else ())
+                    if m[0] in hits
+                ]
                 possible.append(found)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), pa.array(direct, _SPANS), pa.array(possible, _FOUND)],

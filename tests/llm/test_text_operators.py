@@ -257,6 +257,14 @@ def test_personal_data(spark):
     assert clean[0] == (None, "w0") and "[email]" in clean[5][0] and "Zyxwold" not in clean[9][0]
 
 
+def test_words_far_from_an_identifier_reveal_it(spark):
+    # The name and the address are made up for the test.
+    filler = " ".join(f"filler{i}" for i in range(60))
+    texts = [f"Report by Quorvane {filler} contact qv@example.com" for _ in range(10)] + [filler] * 90
+    kinds = {r.word: r.kind for r in pii.revealing_words(documents(spark, texts)).collect()}
+    assert "quorvane" in kinds and "filler" not in kinds
+
+
 def test_toxicity_learns_and_ignores_group_names(spark):
     # Sentences are made up; in the sample one group is mostly in toxic ones.
     pick = random.Random(6)
