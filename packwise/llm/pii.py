@@ -5,12 +5,15 @@ addresses, payment cards and phone numbers.  Each identifier is a protected
 entity.  A word can reveal an entity too: if most documents with an unusual
 surname also hold one certain address, the surname alone points to it.
 
-How strongly a word reveals an entity is estimated from co-occurrence over the
-whole corpus.  Of the log2(N / n_e) bits that single out an entity found in n_e
-of N documents, a word gives away log2(P(entity | word) / P(entity)).
-Words that give away ``generalise_at`` of these bits or more, in at least
-``min_docs`` documents, become spans too, wherever they occur; from
-``remove_at`` on they are taken out of the text instead of generalised.
+How strongly a word reveals an entity is told by co-occurrence over the whole
+corpus.  Once the word is known, -log2(P(entity | word)) bits are left to guess.
+If no more than ``generalise_within`` bits are left, and word and entity are
+together in at least ``min_docs`` documents, the word becomes a span too,
+wherever it occurs; within ``remove_within`` bits it is taken out of the text
+instead of generalised.  These limits mean the same in a corpus of any size.
+
+An entity that is common anyway is not given away by every word beside it: the
+word has to make it twice as likely at least, that is, to tell one bit.
 """
 
 from __future__ import annotations
@@ -94,15 +97,17 @@ def _free_words(text: str, spans: list[tuple[str, int, int]]) -> Iterator[regex.
 
 
 def revealing_words(
-    docs: DataFrame, min_docs: int = 3, generalise_at: float = 0.8, remove_at: float = 0.95
+    docs: DataFrame, min_docs: int = 3, generalise_within: float = 1.0, remove_within: float = 0.5
 ) -> DataFrame:
     """word and kind ('general' or 'remove') of the words that reveal entities.
 
     A word and an entity belong together wherever one document holds both.
     Pairs are only built of entities in ``min_docs`` documents or more, and of
     words that are in as many of their documents, but not in so many others
-    that no entity beside them could reach ``generalise_at``.
+    that no entity beside them could be within ``generalise_within`` bits.
     """
+    # The shares of a word's documents that must hold the entity.
+    general, remove = 2.0**-generalise_within, 2.0**-remove_within
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,36 +128,34 @@ def revealing_words(
     held = materialize(
         numbered.mapInArrow(scan, "row long, entities array<string>, words array<string>"), "identifier-documents"
     )
-    size = F.lit(max(2, text.count()))
+    size = text.count()
     entities = held.select("row", F.explode("entities").alias("entity"))
     known = (
         entities.groupBy("entity")
         .agg(F.count(F.lit(1)).alias("entity_docs"))
-        .filter((F.col("entity_docs") >= min_docs) & (F.col("entity_docs") < size))
-        .withColumn("most_docs", F.col("entity_docs") * F.pow(size / F.col("entity_docs"), F.lit(1 - generalise_at)) + 1)
+        .filter((F.col("entity_docs") >= min_docs) & (F.col("entity_docs") * 2 <= size))
     )
     entities = materialize(entities.join(known, "entity"), "document-entities")
-    reach = entities.groupBy("row").agg(F.max("most_docs").alias("reach"))
+    reach = entities.groupBy("row").agg(F.max("entity_docs").alias("reach"))
     words = held.join(reach, "row").select("row", "reach", F.explode("words").alias("word"))
     often = words.groupBy("word").agg(F.count(F.lit(1)).alias("beside"), F.max("reach").alias("reach"))
     often = materialize(often.filter(F.col("beside") >= min_docs).select("word", "reach"), "words-beside-entities")
-    able = often.join(_documents_with(text, often.select("word")), "word").filter(F.col("docs") <= F.col("reach"))
+    able = often.join(_documents_with(text, often.select("word")), "word").filter(F.col("docs") * general <= F.col("reach"))
     pairs = (
         words.select("row", "word")
         .join(able.select("word", "docs"), "word")
         .join(entities, "row")
-        .filter(F.col("docs") <= F.col("most_docs"))
+        .filter(F.col("docs") * general <= F.col("entity_docs"))
         .groupBy("word", "entity", "docs", "entity_docs")
         .agg(F.count(F.lit(1)).alias("together"))
         .filter(F.col("together") >= min_docs)
     )
-    given = F.log2(F.col("together") / F.col("docs") * size / F.col("entity_docs"))
-    share = given / F.log2(size / F.col("entity_docs"))
+    share = F.col("together") / F.col("docs")
     return (
-        pairs.groupBy("word")
+        pairs.filter((share >= general) & (share * size >= F.col("entity_docs") * 2))
+        .groupBy("word")
         .agg(F.max(share).alias("share"))
-        .filter(F.col("share") >= generalise_at)
-        .select("word", F.when(F.col("share") >= remove_at, "remove").otherwise("general").alias("kind"))
+        .select("word", F.when(F.col("share") >= remove, "remove").otherwise("general").alias("kind"))
     )
 
 

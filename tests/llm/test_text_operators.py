@@ -265,6 +265,16 @@ def test_words_far_from_an_identifier_reveal_it(spark):
     assert "quorvane" in kinds and "filler" not in kinds
 
 
+def test_corpus_size_does_not_make_words_revealing(spark):
+    # The words and the address are made up for the test.
+    def kinds(others):
+        texts = ["harmless Quorvane qv@example.com"] * 3 + ["harmless"] * 9 + ["other"] * others
+        docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+        return {r.word: r.kind for r in pii.revealing_words(docs).collect()}
+
+    assert kinds(20) == kinds(50_000) == {"quorvane": "remove"}
+
+
 def test_toxicity_learns_and_ignores_group_names(spark):
     # Sentences are made up; in the sample one group is mostly in toxic ones.
     pick = random.Random(6)
