@@ -40,7 +40,8 @@ _IP = regex.compile(r"[0-9]++((?:\.[0-9]++){3})?")
 _CARD = regex.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = regex.compile(r"[0-9]")
-_WORD = regex.compile(r"[^\W\d_]{3,}")
+# Any run of letters and digits: short names, user names and case numbers too.
+_WORD = regex.compile(r"[^\W_]++")
 
 # Candidate words are looked up in a bit map of fixed size before an exact join.
 MAP_BITS = 1 << 20  # a power of two
@@ -188,25 +189,32 @@ def _lookup(taken: np.ndarray) -> Callable[[Iterable[str]], set[str]]:
 
 def _documents_with(text: DataFrame, words: DataFrame) -> DataFrame:
     """word and the number of documents that hold it outside identifiers, for
-    the given words."""
+    the given words, each of them given once."""
     wanted = text.sparkSession.sparkContext.broadcast(_bit_map(words))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         look, none = _lookup(wanted.value), not wanted.value.any()
+        counts: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            words, docs = pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())
+            return pa.RecordBatch.from_arrays([words, docs], ["word", "docs"])
+
         for batch in batches:
-            counts: Counter[str] = Counter()
             for text in () if none else batch.column("text"):
                 text = text.as_py() or ""
                 hits = look(set(_WORD.findall(text)))
                 if hits and (spans := identifiers(text)):
                     hits &= {m[0] for m in _free_words(text, spans)}
                 counts.update({word.lower() for word in hits})
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "docs"]
-            )
+            if len(counts) > 100_000:
+                yield counted()
+                counts.clear()
+        yield counted()
 
     counted = text.mapInArrow(count, "word string, docs long").groupBy("word").agg(F.sum("docs").alias("docs"))
-    return materialize(counted.join(words, "word", "left_semi"), "word-documents")
+    # A semi-join would be moved below the sums, where it meets every part count.
+    return materialize(counted.join(words, "word"), "word-documents")
 
 
 def find_spans(docs: DataFrame, **thresholds: float) -> DataFrame:

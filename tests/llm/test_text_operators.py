@@ -265,6 +265,14 @@ def test_words_far_from_an_identifier_reveal_it(spark):
     assert "quorvane" in kinds and "filler" not in kinds
 
 
+def test_short_names_and_numbers_reveal_an_identifier(spark):
+    # The names, the case number and the address are made up for the test.
+    texts = ["Ng alias anna77 in case 40718 wrote from ng@example.com"] * 4 + ["in case 3 an alias wrote from 7 to 9"] * 8
+    texts.append("Case 40718: NG or Anna77")
+    spans = by_id(pii.find_spans(documents(spark, texts)), "spans")
+    assert [(s.start, s.end) for s in spans[12][0]] == [(5, 10), (12, 14), (18, 24)]
+
+
 def test_corpus_size_does_not_make_words_revealing(spark):
     # The words and the address are made up for the test.
     def kinds(others):
