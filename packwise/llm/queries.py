@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from packwise.llm import (
     decontamination,
     exact_dedup,
+    host_quality,
     line_dedup,
     passages,
+    phrases,
     pii,
     sentencepiece_codec,
     simhash,
@@ -129,3 +131,40 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.remove_repeated_passages(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether it and its source pass."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return host_quality.judge(docs, host="source").select(
+        "doc_id", *host_quality.MEASURES, "base_failed", "kept", "host_failed"
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def run_digests(collapsed: DataFrame) -> DataFrame:
+    """Number and digest of each document's periodic runs, the longest one, and
+    a digest of the text without their repeats."""
+    longest = F.array_max(
+        F.transform(
+            "runs",
+            lambda r: F.struct(
+                r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")
+            ),
+        )
+    )
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return collapsed.select("doc_id", "runs", "text", longest.alias("longest")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
