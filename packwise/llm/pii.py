@@ -104,8 +104,9 @@ def revealing_words(
 
     A word and an entity belong together wherever one document holds both.
     Pairs are only built of entities in ``min_docs`` documents or more, and of
-    words that are in as many of their documents, but not in so many others
-    that no entity beside them could be within ``generalise_within`` bits.
+    words that are in as many of their documents.  Only words that could still be
+    within ``generalise_within`` bits, had they no other documents, are
+    counted over the whole corpus.
     """
     # The shares of a word's documents that must hold the entity.
     general, remove = 2.0**-generalise_within, 2.0**-remove_within
@@ -140,17 +141,19 @@ def revealing_words(
     reach = entities.groupBy("row").agg(F.max("entity_docs").alias("reach"))
     words = held.join(reach, "row").select("row", "reach", F.explode("words").alias("word"))
     often = words.groupBy("word").agg(F.count(F.lit(1)).alias("beside"), F.max("reach").alias("reach"))
-    often = materialize(often.filter(F.col("beside") >= min_docs).select("word", "reach"), "words-beside-entities")
-    able = often.join(_documents_with(text, often.select("word")), "word").filter(F.col("docs") * general <= F.col("reach"))
-    pairs = (
+    often = often.filter((F.col("beside") >= min_docs) & (F.col("beside") * general <= F.col("reach")))
+    # A word is in all documents in which it is beside an entity, at least.
+    pairs = materialize(
         words.select("row", "word")
-        .join(able.select("word", "docs"), "word")
+        .join(often.select("word", "beside"), "word")
         .join(entities, "row")
-        .filter(F.col("docs") * general <= F.col("entity_docs"))
-        .groupBy("word", "entity", "docs", "entity_docs")
+        .filter(F.col("beside") * general <= F.col("entity_docs"))
+        .groupBy("word", "entity", "beside", "entity_docs")
         .agg(F.count(F.lit(1)).alias("together"))
-        .filter(F.col("together") >= min_docs)
+        .filter((F.col("together") >= min_docs) & (F.col("together") >= F.col("beside") * general)),
+        "word-entity-pairs",
     )
+    pairs = pairs.join(_documents_with(text, pairs.select("word").distinct()), "word")
     share = F.col("together") / F.col("docs")
     return (
         pairs.filter((share >= general) & (share * size >= F.col("entity_docs") * 2))

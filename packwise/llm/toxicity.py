@@ -147,14 +147,24 @@ def fit(
 
 def training_sample(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
     """text and toxic of up to ``per_class`` labelled documents of each label,
-    chosen by a hash of their id, among texts of at most SAMPLE_CHARS."""
+    chosen by a hash of their id, among texts of at most SAMPLE_CHARS.
+
+    The ids are chosen first, so only the sample's own texts leave their
+    tasks.  Rows that share an id count as one document.
+    """
     known = labels.filter("toxic is not null and doc_id is not null").select(F.col("doc_id").alias("id"), "toxic")
-    known = docs.select("doc_id", "text").filter(F.char_length("text") <= SAMPLE_CHARS).join(
-        known, F.col("doc_id") == F.col("id")
+    short = docs.filter(F.char_length("text") <= SAMPLE_CHARS)
+    able = short.select("doc_id").join(known, F.col("doc_id") == F.col("id")).select("id", "toxic").distinct()
+    order = [F.xxhash64("id"), F.col("id")]
+    parts = [able.filter(F.col("toxic") == k).orderBy(*order).limit(per_class) for k in (0, 1)]
+    chosen = parts[0].unionByName(parts[1])  # 2 * per_class ids at most, so they can be broadcast
+    return (
+        short.select("doc_id", "text")
+        .join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
+        .groupBy("id", "toxic")
+        .agg(F.min("text").alias("text"))
+        .select("text", "toxic")
     )
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    parts = [known.filter(F.col("toxic") == k).orderBy(*order).limit(per_class) for k in (0, 1)]
-    return parts[0].unionByName(parts[1]).select("text", "toxic")
 
 
 def fit_table(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
