@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from packwise.functions.numeric import DEFAULT_PACK
 from packwise.functions.scores import score_weight_micros
-from packwise.operators.apportion import apportion, apportion_breakdown
+from packwise.operators.apportion import apportion, apportion_breakdown, divisor_classes, weight_classes
 
 GROUP = ["division", "market"]
 PLAN_COLUMNS = ["division", "sku", "market", "row_ord", "score", "units"]
@@ -37,6 +37,7 @@ def allocate(
     pack: int = DEFAULT_PACK,
     division: str | Column | None = None,
     carry: tuple[str, ...] = (),
+    by_divisor: bool = False,
 ) -> DataFrame:
     """Units for every SKU and market, optionally for one division only.
 
@@ -44,7 +45,9 @@ def allocate(
     row_ord, score); ``budget_long`` one row per division and market with
     ``units`` already rounded up to whole packs.  A group whose weights sum
     to 0, or whose division has no budget row, gets 0 everywhere.  Columns
-    named in ``carry`` are kept after those of the plan.
+    named in ``carry`` are kept after those of the plan.  With ``by_divisor``, a larger budget
+    never lowers the units of any SKU, but a SKU may lie more than a pack
+    from its exact share.
     """
     rows = weighted_rows(scores_long, carry)
     budget = budget_long
@@ -52,7 +55,8 @@ def allocate(
         d = F.lit(division) if isinstance(division, str) else division
         rows = rows.where(F.col("division") == d)
         budget = budget.where(F.col("division") == d)
-    out = apportion(rows, budget_packs(budget, pack), GROUP, order_col="row_ord", pack=pack)
+    method = divisor_classes if by_divisor else weight_classes
+    out = apportion(rows, budget_packs(budget, pack), GROUP, order_col="row_ord", pack=pack, method=method)
     return out.select(*PLAN_COLUMNS, *carry)
 
 

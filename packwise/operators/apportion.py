@@ -1,4 +1,5 @@
-"""Largest-remainder (Hamilton) apportionment over many groups at once.
+"""Apportionment over many groups at once, by largest remainder (Hamilton) or
+by divisor (Sainte-Lague).
 
 Within a group with P packs and integer weights w_i (T = sum of w_i), row i
 first gets floor(w_i * P / T) packs; the P - sum(floors) spare packs go one
@@ -17,10 +18,16 @@ held in one task:
    Order keys fall into ranges of ``RANGE`` values; the class counts per range
    tell which range holds the last row to get a pack, and only that one is
    sorted.  Keys are unique in a group, so a range never has more rows than that.
+
+With a divisor, packs go out one at a time, each to the row with the largest
+w_i / (2 * packs it has + 1).  More packs in a group then never take one away from
+any row.  Steps 1 to 3 are the same; only how classes get their packs differs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +53,25 @@ def rows_before(counts: DataFrame, part_cols: list[str]) -> DataFrame:
     return counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
 
 
+def _counted_classes(
+    rows: DataFrame, packs: DataFrame, group_cols: list[str], order_col: str, range_bits: int
+) -> DataFrame:
+    """group_cols + wt, n, ranges (row count per range of order keys), packs and
+    total_weight: one row per distinct weight of a group."""
+    per_range = rows.groupBy(*group_cols, "wt", key_range(order_col, range_bits).alias("_range")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    classes = per_range.groupBy(*group_cols, "wt").agg(
+        F.sum("_n").alias("n"), F.collect_list(F.struct("_range", "_n")).alias("ranges")
+    )
+    g = Window.partitionBy(*group_cols)
+    return (
+        classes.join(packs.select(*group_cols, "packs"), group_cols, "left")
+        .withColumn("packs", F.coalesce(F.col("packs"), F.lit(0)).cast("long"))
+        .withColumn("total_weight", F.sum(F.col("wt").cast(DEC) * F.col("n").cast(DEC)).over(g).cast(DEC))
+    )
+
+
 def weight_classes(
     rows: DataFrame, packs: DataFrame, group_cols: list[str], order_col: str, range_bits: int = RANGE_BITS
 ) -> DataFrame:
@@ -64,18 +90,8 @@ def weight_classes(
     The class table has one row per distinct weight of a group, so the
     group-wide sums below are windows over that small table, not over rows.
     """
-    per_range = rows.groupBy(*group_cols, "wt", key_range(order_col, range_bits).alias("_range")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    classes = per_range.groupBy(*group_cols, "wt").agg(
-        F.sum("_n").alias("n"), F.collect_list(F.struct("_range", "_n")).alias("ranges")
-    )
     g = Window.partitionBy(*group_cols)
-    c = (
-        classes.join(packs.select(*group_cols, "packs"), group_cols, "left")
-        .withColumn("packs", F.coalesce(F.col("packs"), F.lit(0)).cast("long"))
-        .withColumn("total_weight", F.sum(F.col("wt").cast(DEC) * F.col("n").cast(DEC)).over(g).cast(DEC))
-    )
+    c = _counted_classes(rows, packs, group_cols, order_col, range_bits)
     positive = F.col("total_weight") > 0
     # Exact integer floor and remainder of wt * packs / total_weight.
     c = (
@@ -105,6 +121,60 @@ def weight_classes(
     )
 
 
+def divisor_classes(
+    rows: DataFrame, packs: DataFrame, group_cols: list[str], order_col: str, range_bits: int = RANGE_BITS
+) -> DataFrame:
+    """Like :func:`weight_classes`, with packs shared out by divisor.
+
+    base counts the packs that every row of a class gets.  status is 'cut' where
+    the first ``k_cut`` rows by order key, of all classes so marked, get one more.
+
+    In a group of N weighted rows, the last pack goes out at a quotient between
+    T / (2P + N) and T / (2P - N).  What a class gets above the upper one is a
+    division; only packs between the two are listed and put in order, no more
+    than twice as many as there are rows.  Quotients are compared with 24
+    decimals, enough to tell any two apart for up to 5 * 10^11 packs.
+    """
+    g = Window.partitionBy(*group_cols)
+    c = _counted_classes(rows, packs, group_cols, order_col, range_bits).where(F.col("wt") > 0)
+    weighted, doubled = F.sum("n").over(g), F.col("packs") * 2
+
+    def packs_at(quotient_of: Column) -> Column:
+        return (F.col("wt").cast(DEC) * quotient_of.cast(DEC) + F.col("total_weight")).cast(DEC)
+
+    c = (
+        c.withColumns({"_above": packs_at(doubled - weighted), "_below": packs_at(doubled + weighted)})
+        .withColumn("_twice", (F.col("total_weight") * 2).cast(DEC))
+        .withColumn("_sure", F.greatest(F.lit(0), F.expr("_above div _twice")))
+        .withColumn("_most", F.least("packs", F.expr("_below div _twice")))
+        .withColumn("_left", F.col("packs") - F.sum(F.col("n") * F.col("_sure")).over(g))
+    )
+    quotient = (F.col("wt").cast(DEC) * F.lit(10**18).cast(DEC)).cast(DEC) / (F.col("_pack") * 2 + 1).cast("decimal(20,0)")
+    some = F.when(F.col("_most") > F.col("_sure"), F.sequence(F.col("_sure"), F.col("_most") - 1))
+    offers = c.select(*group_cols, "wt", "n", "_left", F.explode(some).alias("_pack")).withColumn("_quotient", quotient)
+    taken = F.sum("n").over(g.orderBy(F.desc("_quotient")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    equal = F.sum("n").over(Window.partitionBy(*group_cols, "_quotient"))
+    more = (
+        offers.withColumns({"_taken": taken, "_before": taken - equal})
+        .groupBy(*group_cols, "wt")
+        .agg(
+            F.count_if(F.col("_taken") <= F.col("_left")).alias("_more"),
+            F.max(
+                F.when((F.col("_before") < F.col("_left")) & (F.col("_taken") > F.col("_left")), F.col("_left") - F.col("_before"))
+            ).alias("k_cut"),
+        )
+    )
+    return c.join(more, [*group_cols, "wt"], "left").select(
+        *group_cols,
+        "wt",
+        "n",
+        "ranges",
+        (F.col("_sure") + F.coalesce("_more", F.lit(0))).alias("base"),
+        F.when(F.col("k_cut").isNotNull(), "cut").otherwise("lose").alias("status"),
+        "k_cut",
+    )
+
+
 def last_winners(
     rows: DataFrame, classes: DataFrame, group_cols: list[str], order_col: str, range_bits: int = RANGE_BITS
 ) -> DataFrame:
@@ -138,8 +208,10 @@ def apportion(
     order_col: str = "row_ord",
     pack: int = 12,
     range_bits: int = RANGE_BITS,
+    method: Callable[..., DataFrame] = weight_classes,
 ) -> DataFrame:
-    """Split each group's packs across its rows by largest remainder.
+    """Split each group's packs across its rows, by largest remainder unless
+    ``method`` is :func:`divisor_classes`.
 
     ``rows`` must carry group_cols, ``wt`` (long integer weight, 0 for
     ungraded) and ``order_col`` (unique within a group; ties go to the lower
@@ -149,7 +221,7 @@ def apportion(
     The class table is small and read several times, so it is written once
     under the checkpoint folder.
     """
-    classes = materialize(weight_classes(rows, packs, group_cols, order_col, range_bits), "weight-classes")
+    classes = materialize(method(rows, packs, group_cols, order_col, range_bits), "weight-classes")
     cut = last_winners(rows, classes, group_cols, order_col, range_bits)
     info = (
         classes.where(F.col("wt") > 0)
@@ -191,11 +263,16 @@ def apportion_breakdown(
     same_rem = [*group_cols, "rem"]
     counts = classes.select(*same_rem, F.inline("ranges")).groupBy(*same_rem, "_range").agg(F.sum("_n").alias("_n"))
     within = Window.partitionBy(*same_rem, "_range").orderBy(order_col)
+    # Ungraded rows share one class, so that one comes once for every deal of them.
+    deals = F.when(F.col("wt") > 0, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    deal = F.when(F.col("wt") > 0, 0).otherwise(F.pmod(F.col(order_col), F.lit(SPREAD))).cast("int")
     ranked = (
-        rows.withColumn("_range", key_range(order_col, range_bits))
+        rows.withColumns({"_range": key_range(order_col, range_bits), "_deal": deal})
         .join(
-            classes.select(*group_cols, "wt", "total_weight", "packs", "base", "rem", "spare", "rem_before"),
-            [*group_cols, "wt"],
+            classes.select(
+                *group_cols, "wt", "total_weight", "packs", "base", "rem", "spare", "rem_before", F.explode(deals).alias("_deal")
+            ),
+            [*group_cols, "wt", "_deal"],
         )
         .join(rows_before(counts, same_rem).drop("_n"), [*same_rem, "_range"])
         .withColumn("_position", F.col("rem_before") + F.col("_before") + F.row_number().over(within))
@@ -212,5 +289,5 @@ def apportion_breakdown(
         .withColumn("quota", quota)
         .withColumn("extra", extra.cast("int"))
         .withColumn("units", (F.lit(pack) * (F.col("base") + F.col("extra"))).cast("long"))
-        .drop("_position", "_range", "_before", "rem", "spare", "rem_before")
+        .drop("_position", "_range", "_deal", "_before", "rem", "spare", "rem_before")
     )

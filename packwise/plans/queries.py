@@ -92,6 +92,12 @@ def unbudgeted_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.unbudgeted_groups(inp.scores_long(), inp.budget_long())
 
 
+def allocate_by_divisor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase plan to which a raised budget only adds."""
+    inp = PlanningInputs(spark, data_dir)
+    return allocation.allocate(inp.scores_long(), inp.budget_long(), by_divisor=True)
+
+
 def _plan(inp: PlanningInputs, pack: int = DEFAULT_PACK) -> DataFrame:
     return allocation.allocate(inp.scores_long(), inp.budget_long(pack=pack), pack=pack)
 
