@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from packwise.functions.numeric import DEFAULT_PACK
 from packwise.functions.scores import score_issue
 from packwise.functions.text import key_text
-from packwise.operators import allocation, key_repair, reports, sales_reports, saved_plans, score_log
+from packwise.operators import allocation, key_repair, reports, sales_reports, saved_plans, score_log, style_limits
 from packwise.operators import edits as edit_ops
 from packwise.session import materialize, new_work_path
 from packwise.sources import catalog as catalog_src
@@ -98,6 +98,21 @@ def allocate_by_divisor(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.allocate(inp.scores_long(), inp.budget_long(), by_divisor=True)
 
 
+def allocate_with_style_limits(
+    spark: SparkSession, data_dir: str, limit: int = style_limits.DEFAULT_LIMIT
+) -> DataFrame:
+    """The purchase plan in which no style exceeds a maximum over all markets.
+
+    The divisions that no such plan fits are also written to a table of their own.
+    """
+    inp = PlanningInputs(spark, data_dir)
+    markets = [m.market for m in inp.markets]
+    plan = style_limits.allocate_with_style_limits(inp.scores_long(), inp.budget_long(), markets, limit)
+    plan = materialize(plan, "limited-plan")
+    export_src.write_table(style_limits.divisions_without_plan(plan), new_work_path(spark, "divisions-without-plan"))
+    return plan
+
+
 def _plan(inp: PlanningInputs, pack: int = DEFAULT_PACK) -> DataFrame:
     return allocation.allocate(inp.scores_long(), inp.budget_long(pack=pack), pack=pack)
 
