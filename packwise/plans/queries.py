@@ -9,14 +9,17 @@ reports a planning team runs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packwise.functions.numeric import DEFAULT_PACK
 from packwise.functions.scores import score_issue
 from packwise.functions.text import key_text
-from packwise.operators import allocation, key_repair, reports, sales_reports, saved_plans, score_log, style_limits
+from packwise.operators import allocation, key_repair, market_overlap, reports, sales_reports, saved_plans, score_log, style_limits
 from packwise.operators import edits as edit_ops
+from packwise.operators import misspelt_keys as misspelt
 from packwise.session import materialize, new_work_path
 from packwise.sources import catalog as catalog_src
 from packwise.sources import export as export_src
@@ -486,10 +489,8 @@ def score_edit_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_log.score_edit_latency(PlanningInputs(spark, data_dir).edits())
 
 
-def key_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Budget divisions and edit keys that miss the catalog by case or white
-    space only, with what they probably mean."""
-    inp = PlanningInputs(spark, data_dir)
+def _key_uses(inp: PlanningInputs) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """For each kind of key that refers to the catalog: keys with their uses, and targets."""
     clean, edits = inp.clean_catalog(), edit_ops.distinct_edits(inp.edits())
     budget = budget_src.first_division_rows(budget_src.drop_footer(inp.budget_raw()))
 
@@ -499,12 +500,34 @@ def key_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     def targets(rows: DataFrame, key: str) -> DataFrame:
         return rows.select(F.col(key).alias("target"))
 
-    markets = markets_frame(spark, inp.markets)
-    return (
-        key_repair.near_targets("budget_division", uses(budget, "division"), targets(clean, "division"))
-        .union(key_repair.near_targets("edit_sku", uses(edits, "sku"), targets(clean, "sku")))
-        .union(key_repair.near_targets("edit_market", uses(edits, "market"), targets(markets, "market")))
-    )
+    markets = markets_frame(inp.spark, inp.markets)
+    return {
+        "budget_division": (uses(budget, "division"), targets(clean, "division")),
+        "edit_sku": (uses(edits, "sku"), targets(clean, "sku")),
+        "edit_market": (uses(edits, "market"), targets(markets, "market")),
+    }
+
+
+def key_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget divisions and edit keys that miss the catalog by case or white
+    space only, with what they probably mean."""
+    keys = _key_uses(PlanningInputs(spark, data_dir))
+    return reduce(DataFrame.union, (key_repair.near_targets(kind, *pair) for kind, pair in keys.items()))
+
+
+def misspelt_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget divisions and edit SKUs that miss the catalog by one or two typing
+    errors, with the keys they may mean."""
+    keys = _key_uses(PlanningInputs(spark, data_dir))
+    kinds = ("budget_division", "edit_sku")
+    return reduce(DataFrame.union, (misspelt.misspelt_keys(kind, *keys[kind]) for kind in kinds))
+
+
+def market_assortment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many styles each set of markets buys in common, from written summaries."""
+    inp = PlanningInputs(spark, data_dir)
+    summaries = materialize(market_overlap.style_summaries(_plan_with_catalog(inp)), "style-summaries")
+    return market_overlap.market_overlap(summaries, [m.market for m in inp.markets])
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
