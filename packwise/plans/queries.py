@@ -17,7 +17,18 @@ from pyspark.sql import functions as F
 from packwise.functions.numeric import DEFAULT_PACK
 from packwise.functions.scores import score_issue
 from packwise.functions.text import key_text
-from packwise.operators import allocation, key_repair, market_overlap, reports, sales_reports, saved_plans, score_log, style_limits
+from packwise.operators import (
+    allocation,
+    change_points,
+    feature_range,
+    key_repair,
+    market_overlap,
+    reports,
+    sales_reports,
+    saved_plans,
+    score_log,
+    style_limits,
+)
 from packwise.operators import edits as edit_ops
 from packwise.operators import misspelt_keys as misspelt
 from packwise.session import materialize, new_work_path
@@ -153,6 +164,11 @@ def product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_keys(PlanningInputs(spark, data_dir).clean_catalog())
 
 
+def smallest_feature_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A few styles per division that show every feature on offer."""
+    return feature_range.smallest_feature_range(PlanningInputs(spark, data_dir).clean_catalog())
+
+
 # ----------------------------------------------------------------- coverage
 
 
@@ -369,6 +385,11 @@ def division_sales_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_reports.division_trends(_ingest(inp)[2], inp.clean_catalog().select("division"))
 
 
+def sales_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a division's sales in a country moved to another level."""
+    return change_points.sales_change_points(division_sales_trends(spark, data_dir))
+
+
 def plan_vs_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned units beside last year's sales of the same division and country."""
     inp = PlanningInputs(spark, data_dir)
