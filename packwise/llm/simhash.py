@@ -29,6 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from packwise.llm.columns import column
 from packwise.llm.components import connected_components
 from packwise.session import materialize
 
@@ -247,9 +248,9 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int =
     firsts = (
         group_near_duplicates(docs.filter("doc_id is not null"), shingle_words, max_bits)
         .filter("doc_id = component_id")
-        .select(F.col("doc_id").alias("_first"))
+        .select("doc_id")
         .distinct()
     )
-    return docs.join(firsts, docs["doc_id"] == F.col("_first"), "left_semi").unionByName(
+    return docs.join(firsts, "doc_id", "left_semi").select(*map(column, docs.columns)).unionByName(
         docs.filter("doc_id is null")
     )

@@ -113,7 +113,10 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, out: str, end_id: int, bl
     # Ids are drawn first, so that tasks don't each send their texts to the driver.
     drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS).collect()
     sample = docs.filter(F.col("doc_id").isin([r.doc_id for r in drawn])).filter("text is not null")
-    rows = sample.select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).limit(SAMPLE_DOCS).collect()
+    # A piece of each text, from anywhere in it: by a hash, so that a second run draws the same.
+    room = F.greatest(F.char_length("text") - SAMPLE_CHARS + 1, F.lit(1))
+    start = F.pmod(F.xxhash64("doc_id"), room).cast("int") + 1
+    rows = sample.select(F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text")).limit(SAMPLE_DOCS).collect()
     dictionary = train_dictionary([ids + end for ids in WordEncoder(tokenizer.value).encode([r.text for r in rows])])
     name = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(name, dictionary)], "dictionary_hash string, content binary").coalesce(1).write.parquet(
@@ -132,11 +135,14 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, out: str, end_id: int, bl
             nonlocal block, before
             doc_ids, payloads, tokens = zip(*held, strict=True)
             totals = np.cumsum([0, *tokens])
+            known = [i for i in doc_ids if i is not None]
             row = {
                 "part": part,
                 "block": block,
                 "dictionary_hash": name,
                 "payload": b"".join(payloads),
+                "first_id": min(known, default=None),
+                "last_id": max(known, default=None),
                 "doc_ids": list(doc_ids),
                 "ends": np.cumsum([len(p) for p in payloads]).tolist(),
                 "tokens": list(tokens),
@@ -171,11 +177,11 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, out: str, end_id: int, bl
 
 
 _BLOCK_DDL = (
-    "part long, block long, dictionary_hash string, payload binary, doc_ids array<long>, ends array<long>,"
+    "part long, block long, dictionary_hash string, payload binary, first_id long, last_id long, doc_ids array<long>, ends array<long>,"
     " tokens array<long>, starts array<long>"
 )
 _BLOCK = pa.schema(
-    [("part", pa.int64()), ("block", pa.int64()), ("dictionary_hash", pa.string()), ("payload", pa.binary())]
+    [("part", pa.int64()), ("block", pa.int64()), ("dictionary_hash", pa.string()), ("payload", pa.binary()), ("first_id", pa.int64()), ("last_id", pa.int64())]
     + [(n, pa.list_(pa.int64())) for n in ("doc_ids", "ends", "tokens", "starts")]
 )
 
@@ -218,6 +224,7 @@ def read_document(spark: SparkSession, path: str, doc_id: int) -> list[int] | No
     """The ids of one document, from its slice of one block; None if absent."""
     found = (
         spark.read.parquet(f"{path}/blocks")
+        .filter((F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id))  # skips other blocks unread
         .withColumn("at", F.array_position("doc_ids", F.lit(doc_id)).cast("int"))
         .filter("at > 0")
         .withColumn("from", F.when(F.col("at") > 1, F.expr("ends[at - 2]")).otherwise(F.lit(0)))
