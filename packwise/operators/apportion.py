@@ -53,15 +53,17 @@ def rows_before(counts: DataFrame, part_cols: list[str]) -> DataFrame:
     return counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
 
 
-def _counted_classes(
-    rows: DataFrame, packs: DataFrame, group_cols: list[str], order_col: str, range_bits: int
-) -> DataFrame:
-    """group_cols + wt, n, ranges (row count per range of order keys), packs and
-    total_weight: one row per distinct weight of a group."""
-    per_range = rows.groupBy(*group_cols, "wt", key_range(order_col, range_bits).alias("_range")).agg(
+def counts_per_range(rows: DataFrame, group_cols: list[str], order_col: str, range_bits: int = RANGE_BITS) -> DataFrame:
+    """group_cols + wt, ``_range`` of order keys and ``_n``, its number of rows."""
+    return rows.groupBy(*group_cols, "wt", key_range(order_col, range_bits).alias("_range")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    classes = per_range.groupBy(*group_cols, "wt").agg(
+
+
+def _counted_classes(counts: DataFrame, packs: DataFrame, group_cols: list[str]) -> DataFrame:
+    """group_cols + wt, n, ranges (row count per range of order keys), packs and
+    total_weight: one row per distinct weight of a group."""
+    classes = counts.groupBy(*group_cols, "wt").agg(
         F.sum("_n").alias("n"), F.collect_list(F.struct("_range", "_n")).alias("ranges")
     )
     g = Window.partitionBy(*group_cols)
@@ -72,14 +74,11 @@ def _counted_classes(
     )
 
 
-def weight_classes(
-    rows: DataFrame, packs: DataFrame, group_cols: list[str], order_col: str, range_bits: int = RANGE_BITS
-) -> DataFrame:
-    """Collapse rows into (group, weight) classes with their floor, remainder
+def weight_classes(counts: DataFrame, packs: DataFrame, group_cols: list[str]) -> DataFrame:
+    """The (group, weight) classes of counted rows with their floor, remainder
     and cut-off status.
 
-    ``rows``: group_cols, ``wt`` (long integer weight) and ``order_col``.  ``packs``:
-    group_cols + ``packs`` (long).  Groups without a packs row get 0 packs.
+    ``counts`` come from :func:`counts_per_range`.  ``packs``: group_cols + ``packs`` (long).  Groups without a packs row get 0 packs.
 
     Returns group_cols + wt, n, ranges (row count per range of order keys), total_weight, packs, base, rem, spare,
     rem_before (rows of the group with a larger remainder), rem_rows (rows
@@ -91,7 +90,7 @@ def weight_classes(
     group-wide sums below are windows over that small table, not over rows.
     """
     g = Window.partitionBy(*group_cols)
-    c = _counted_classes(rows, packs, group_cols, order_col, range_bits)
+    c = _counted_classes(counts, packs, group_cols)
     positive = F.col("total_weight") > 0
     # Exact integer floor and remainder of wt * packs / total_weight.
     c = (
@@ -121,9 +120,7 @@ def weight_classes(
     )
 
 
-def divisor_classes(
-    rows: DataFrame, packs: DataFrame, group_cols: list[str], order_col: str, range_bits: int = RANGE_BITS
-) -> DataFrame:
+def divisor_classes(counts: DataFrame, packs: DataFrame, group_cols: list[str]) -> DataFrame:
     """Like :func:`weight_classes`, with packs shared out by divisor.
 
     base counts the packs that every row of a class gets.  status is 'cut' where
@@ -136,7 +133,7 @@ def divisor_classes(
     decimals, enough to tell any two apart for up to 5 * 10^11 packs.
     """
     g = Window.partitionBy(*group_cols)
-    c = _counted_classes(rows, packs, group_cols, order_col, range_bits).where(F.col("wt") > 0)
+    c = _counted_classes(counts, packs, group_cols).where(F.col("wt") > 0)
     weighted, doubled = F.sum("n").over(g), F.col("packs") * 2
 
     def packs_at(quotient_of: Column) -> Column:
@@ -175,11 +172,9 @@ def divisor_classes(
     )
 
 
-def last_winners(
-    rows: DataFrame, classes: DataFrame, group_cols: list[str], order_col: str, range_bits: int = RANGE_BITS
-) -> DataFrame:
-    """group_cols + ``_cut_ord``: the order key of the last tied row to get a
-    spare pack, for every group whose spare packs run out within a tie."""
+def tied_ranges(classes: DataFrame, group_cols: list[str]) -> DataFrame:
+    """group_cols + wt, ``_range`` and ``_k``: where a group's spare packs run out within
+    a tie, the ``_k``-th tied row of that range is the last to get one."""
     tied = classes.where(F.col("status") == "cut")
     counts = (
         tied.select(*group_cols, "k_cut", F.inline("ranges"))
@@ -192,15 +187,24 @@ def last_winners(
         .where(holds_last)
         .select(*group_cols, "_range", (F.col("k_cut") - F.col("_before")).cast("int").alias("_k"))
     )
-    wanted = tied.select(*group_cols, "wt").join(target, group_cols)
-    return (
-        rows.select(*group_cols, "wt", order_col, key_range(order_col, range_bits).alias("_range"))
-        .join(wanted, [*group_cols, "wt", "_range"])
-        .groupBy(*group_cols)
-        .agg(F.element_at(F.sort_array(F.collect_list(order_col)), F.max("_k")).alias("_cut_ord"))
+    return tied.select(*group_cols, "wt").join(target, group_cols)
+
+
+def last_of_ties(tied_rows: DataFrame, group_cols: list[str], order_col: str) -> DataFrame:
+    """group_cols + ``_cut_ord``: the order key of the last tied row to get a
+    spare pack, from the rows of the tied ranges with their ``_k``."""
+    return tied_rows.groupBy(*group_cols).agg(
+        F.element_at(F.sort_array(F.collect_list(order_col)), F.max("_k")).alias("_cut_ord")
     )
 
 
+def spare_pack(order_col: str, share: str = "") -> Column:
+    """1 for rows that get a spare pack, from their class's status and the group's
+    ``_cut_ord``, which may be fields of a struct ``share``."""
+    status, last = (F.col(f"{share}.{c}" if share else c) for c in ("status", "_cut_ord"))
+    return F.when((status == "win") | ((status == "cut") & (F.col(order_col) <= last)), F.lit(1)).otherwise(F.lit(0))
+
+
 def apportion(
     rows: DataFrame,
     packs: DataFrame,
@@ -221,25 +225,22 @@ def apportion(
     The class table is small and read several times, so it is written once
     under the checkpoint folder.
     """
-    classes = materialize(method(rows, packs, group_cols, order_col, range_bits), "weight-classes")
-    cut = last_winners(rows, classes, group_cols, order_col, range_bits)
+    classes = materialize(method(counts_per_range(rows, group_cols, order_col, range_bits), packs, group_cols), "weight-classes")
+    placed = rows.select(*group_cols, "wt", order_col, key_range(order_col, range_bits).alias("_range"))
+    tied = placed.join(tied_ranges(classes, group_cols), [*group_cols, "wt", "_range"])
+    cut = last_of_ties(tied, group_cols, order_col)
     info = (
         classes.where(F.col("wt") > 0)
         .select(*group_cols, F.col("wt").alias("_class"), "base", "status")
         .join(cut, group_cols, "left")
     )
-    extra = (
-        F.when(F.col("status") == "win", F.lit(1))
-        .when((F.col("status") == "cut") & (F.col(order_col) <= F.col("_cut_ord")), F.lit(1))
-        .otherwise(F.lit(0))
-    )
     # Rows without weight get nothing: their remainder is 0, and there are
     # never more spare packs than rows with a remainder.
     spread = -1 - F.pmod(F.col(order_col), F.lit(SPREAD))
     return (
         rows.withColumn("_class", F.when(F.col("wt") > 0, F.col("wt")).otherwise(spread).cast("long"))
         .join(info, [*group_cols, "_class"], "left")
-        .withColumn("units", F.coalesce(F.lit(pack) * (F.col("base") + extra), F.lit(0)).cast("long"))
+        .withColumn("units", F.coalesce(F.lit(pack) * (F.col("base") + spare_pack(order_col)), F.lit(0)).cast("long"))
         .select(*rows.columns, "units")
     )
 
@@ -259,7 +260,8 @@ def apportion_breakdown(
     total is 0), extra and units.  A rank is the number of rows in earlier
     ranges plus the position within the range, so no task sorts a whole group.
     """
-    classes = materialize(weight_classes(rows, packs, group_cols, order_col, range_bits), "weight-classes")
+    counts = counts_per_range(rows, group_cols, order_col, range_bits)
+    classes = materialize(weight_classes(counts, packs, group_cols), "weight-classes")
     same_rem = [*group_cols, "rem"]
     counts = classes.select(*same_rem, F.inline("ranges")).groupBy(*same_rem, "_range").agg(F.sum("_n").alias("_n"))
     within = Window.partitionBy(*same_rem, "_range").orderBy(order_col)

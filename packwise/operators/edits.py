@@ -1,4 +1,4 @@
-"""Buyers' score edits: validation, latest-edit-wins, reallocation, replay.
+"""Buyers' score edits: validation, latest-edit-wins, reallocation.
 
 Edits arrive as an at-least-once event log: a row may be delivered twice
 (identical copies share ``edit_seq``), rows come out of order, and
@@ -8,14 +8,12 @@ highest ``edit_seq`` wins; an empty or invalid text clears the score.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packwise.functions.numeric import DEFAULT_PACK
-from packwise.functions.scores import parse_score, score_weight_micros
-from packwise.operators.allocation import GROUP, allocate, budget_packs
-from packwise.operators.apportion import apportion
-from packwise.session import materialize
+from packwise.functions.scores import parse_score
+from packwise.operators.allocation import allocate
 
 EDIT_COLUMNS = ["edit_seq", "sku", "market", "score_text", "submitted_at"]
 
@@ -110,71 +108,3 @@ def reallocate_after_edits(
     columns named in ``carry``."""
     edited = apply_score_edits(scores_long, latest_edits(edits))
     return allocate(edited, budget_long, pack=pack, carry=("edited", *carry))
-
-
-def plan_change_log(
-    scores_long: DataFrame, budget_long: DataFrame, edits: DataFrame, pack: int = DEFAULT_PACK
-) -> DataFrame:
-    """Replay the edit log day by day and list each SKU's unit changes.
-
-    The plan after day d uses only edits submitted on or before d (highest
-    edit_seq among them wins).  Only the (division, market) groups with a
-    matched edit on day d can change then, so the replay recomputes exactly
-    those (day, division, market) groups -- all of them in one apportionment
-    job keyed by (day, division, market) -- and compares each SKU with its
-    previous recomputed value (or the initial plan).
-    """
-    keys = scores_long.select("sku", "market", "division")
-    matched = distinct_edits(edits).join(keys, ["sku", "market"]).withColumn("day", F.to_date("submitted_at"))
-    daily = matched.groupBy("division", "sku", "market", "day").agg(
-        F.max(F.struct("edit_seq", "score_text")).alias("_best")
-    )
-    # Per key, the winning edit as of each of its edit days; a key has at
-    # most one row per calendar day, so this window stays small.
-    by_day = Window.partitionBy("sku", "market").orderBy("day")
-    states = daily.withColumn(
-        "_asof", F.max("_best").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).withColumn("_until", F.lead("day").over(by_day))
-    touched = daily.select("day", "division", "market").distinct()
-
-    # Weights are computed before rows are repeated over days.
-    group_rows = scores_long.select(
-        "division", "sku", "market", "row_ord", "score", score_weight_micros("score").alias("wt")
-    ).join(touched, GROUP)
-    new_score = parse_score(F.col("_asof.score_text"))["score"]
-    st = states.select(
-        "sku",
-        "market",
-        F.col("day").alias("_from"),
-        "_until",
-        new_score.alias("_new"),
-        score_weight_micros(new_score).alias("_new_wt"),
-    )
-    cond = [
-        group_rows.sku == st.sku,
-        group_rows.market == st.market,
-        st._from <= group_rows.day,
-        st._until.isNull() | (group_rows.day < st._until),
-    ]
-    asof = group_rows.join(st, cond, "left").select(
-        group_rows.day,
-        group_rows.division,
-        group_rows.sku,
-        group_rows.market,
-        group_rows.row_ord,
-        F.when(st._from.isNotNull(), st._new).otherwise(group_rows.score).alias("score"),
-        F.when(st._from.isNotNull(), st._new_wt).otherwise(group_rows.wt).alias("wt"),
-    )
-    # The join above repeats each group's rows once per edit day, so its
-    # output is far larger than its input; it is written in even parts.
-    asof = materialize(asof.hint("rebalance"), "replayed-rows")
-    packs = budget_packs(budget_long, pack).join(touched, GROUP)
-    after = apportion(asof, packs, ["day", *GROUP], order_col="row_ord", pack=pack)
-    initial = allocate(scores_long, budget_long, pack=pack).select("sku", "market", F.col("units").alias("_units0"))
-    seq = Window.partitionBy("sku", "market").orderBy("day")
-    return (
-        after.join(initial, ["sku", "market"])
-        .withColumn("units_before", F.coalesce(F.lag("units").over(seq), F.col("_units0")))
-        .where(F.col("units") != F.col("units_before"))
-        .select("day", "sku", "market", F.col("units_before").cast("long"), F.col("units").cast("long").alias("units_after"))
-    )

@@ -19,6 +19,7 @@ from packwise.functions.scores import score_issue
 from packwise.functions.text import key_text
 from packwise.operators import (
     allocation,
+    change_log,
     change_points,
     feature_range,
     key_repair,
@@ -475,7 +476,7 @@ def resume_from(spark: SparkSession, export_path: str, budget_long: DataFrame, m
 def plan_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-by-day unit changes as the edit log is replayed."""
     inp = PlanningInputs(spark, data_dir)
-    return edit_ops.plan_change_log(inp.scores_long(), inp.budget_long(), inp.edits())
+    return change_log.plan_change_log(inp.scores_long(), inp.budget_long(), inp.edits())
 
 
 def compare_saved_plans(spark: SparkSession, data_dir: str, before: str = "P01", after: str = "P04") -> DataFrame:
