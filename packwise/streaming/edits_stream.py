@@ -5,11 +5,10 @@ dropped by a stateful de-duplication on ``edit_seq`` (the state lives in the
 checkpoint, so a restart neither loses nor re-counts edits), and a streaming
 aggregation keeps, per (sku, market), the edit with the highest
 ``edit_seq`` and the number of distinct edits -- whatever order rows arrive
-in.  Each micro-batch writes the current scores table anew from the version
-before and the keys it changed (see :mod:`packwise.streaming.batch_tables`).
-
-The plan refresh recomputes, per micro-batch, only the (division, market)
-groups whose scores changed and rewrites the plan table as a new version.
+in.  The current scores and the plan are kept in parts by division and market
+(see :mod:`packwise.streaming.batch_tables`).  Each micro-batch reads and writes
+only the parts in which it changed a score, and the plan refresh recomputes the
+groups of those parts.
 """
 
 from __future__ import annotations
@@ -20,12 +19,12 @@ from pyspark.sql import types as T
 
 from packwise.functions.numeric import DEFAULT_PACK
 from packwise.functions.scores import parse_score
-from packwise.operators.allocation import allocate
+from packwise.operators.allocation import GROUP, allocate
 from packwise.operators.edits import apply_score_edits
 from packwise.plans.inputs import PlanningInputs
 from packwise.session import materialize, new_work_path, stream_path
 from packwise.sources.catalog import scores_long
-from packwise.streaming.batch_tables import BatchTables
+from packwise.streaming.batch_tables import BatchTables, parts_of, write_in_parts
 
 EDIT_SCHEMA = T.StructType(
     [
@@ -55,6 +54,8 @@ CURRENT_SCHEMA = T.StructType(
         T.StructField("edit_count", T.LongType()),
     ]
 )
+# As stored: the division tells the part.
+STORED_SCHEMA = T.StructType([*CURRENT_SCHEMA.fields, T.StructField("division", T.StringType())])
 
 # Part files of a stored table that make up one micro-batch.
 FILES_PER_BATCH = 1_000
@@ -115,6 +116,12 @@ def with_updates(current: DataFrame, changed: DataFrame) -> DataFrame:
     )
 
 
+def store_edits(tables: BatchTables, changed: DataFrame, parts: list[int], attempt: str) -> DataFrame:
+    """Bring the given parts of the current scores up to date and return them."""
+    known = tables.read_parts("current_scores", STORED_SCHEMA, parts)
+    return tables.replace_parts("current_scores", with_updates(known, changed), GROUP, parts, attempt)
+
+
 def run_score_edit_stream(
     spark: SparkSession,
     edits_folder: str,
@@ -129,20 +136,20 @@ def run_score_edit_stream(
     Returns the current scores table.  Calling it again with the same
     folders resumes from the checkpoint.
     """
-    keys = materialize(scores_long(clean_catalog, markets).select("sku", "market"), "edit-keys")
+    keys = materialize(scores_long(clean_catalog, markets).select("sku", *GROUP), "edit-keys")
     tables = BatchTables(spark, output_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if tables.is_committed(batch_id):
             return
         attempt = tables.new_attempt()
-        current = tables.latest_version("current_scores", CURRENT_SCHEMA)
-        tables.append("latest", batch, batch_id, attempt)
-        changed = tables.read_attempt("latest", batch_id, attempt)
-        tables.write_version("current_scores", with_updates(current, changed), batch_id, attempt)
+        changed = tables.stage("latest", batch.join(keys, ["sku", "market"]), attempt)
+        store_edits(tables, changed, parts_of(changed, *GROUP), attempt)
         tables.commit(batch_id, attempt)
 
-    updates = latest_edit_updates(read_edit_stream(spark, edits_folder, files_per_trigger), keys)
+    updates = latest_edit_updates(
+        read_edit_stream(spark, edits_folder, files_per_trigger), keys.select("sku", "market")
+    )
     query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -151,7 +158,7 @@ def run_score_edit_stream(
         .start()
     )
     query.awaitTermination()
-    return tables.latest_version("current_scores", CURRENT_SCHEMA)
+    return tables.read_parts("current_scores", STORED_SCHEMA).select(*CURRENT_SCHEMA.fieldNames())
 
 
 def run_plan_refresh_stream(
@@ -167,35 +174,27 @@ def run_plan_refresh_stream(
     """Keep the plan current while edits stream in.
 
     ``scores`` is the long catalog (one row per SKU and market).  Each
-    micro-batch recomputes the (division, market) groups of the keys whose
-    winning edit changed and writes a new plan version (untouched groups are
-    carried over).  Returns the latest committed plan.
+    micro-batch recomputes the parts of the plan in which a winning edit
+    changed.  Returns the latest committed plan.
     """
-    keys = materialize(scores.select("sku", "market", "division"), "edit-keys")
+    catalog_path = new_work_path(spark, "scores-in-parts")
+    write_in_parts(scores, GROUP, catalog_path)
+    catalog = spark.read.parquet(catalog_path)
+    keys = catalog.select("sku", *GROUP)
     tables = BatchTables(spark, output_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if tables.is_committed(batch_id):
             return
         attempt = tables.new_attempt()
+        changed = tables.stage("latest", batch.join(keys, ["sku", "market"]), attempt)
+        # The first batch plans everything.
         first = not tables.commits().limit(1).count()
-        known = tables.latest_version("current_scores", CURRENT_SCHEMA)
-        previous = tables.latest_version("plan", PLAN_SCHEMA)
-        tables.append("latest", batch, batch_id, attempt)
-        # Read back, so that the rows don't share lineage with the catalog.
-        batch = tables.read_attempt("latest", batch_id, attempt)
-        current = materialize(with_updates(known, batch), "current-edits")
-        tables.write_version("current_scores", current, batch_id, attempt)
-        edited = apply_score_edits(scores, current)
-        if first:
-            plan = allocate(edited, budget_long, pack=pack, carry=("edited",))
-        else:
-            touched = batch.join(keys, ["sku", "market"]).select("division", "market").distinct()
-            fresh_rows = edited.join(touched, ["division", "market"], "left_semi")
-            fresh = allocate(fresh_rows, budget_long, pack=pack, carry=("edited",))
-            kept = previous.join(touched, ["division", "market"], "left_anti")
-            plan = kept.unionByName(fresh.select(*PLAN_SCHEMA.fieldNames()))
-        tables.write_version("plan", plan.select(*PLAN_SCHEMA.fieldNames()), batch_id, attempt)
+        parts = parts_of(catalog if first else changed, *GROUP)
+        current = store_edits(tables, changed, parts, attempt)
+        edited = apply_score_edits(catalog.where(F.col("_part").isin(parts)).drop("_part"), current)
+        plan = allocate(edited, budget_long, pack=pack, carry=("edited",))
+        tables.replace_parts("plan", plan.select(*PLAN_SCHEMA.fieldNames()), GROUP, parts, attempt)
         tables.commit(batch_id, attempt)
 
     updates = latest_edit_updates(
@@ -212,7 +211,7 @@ def run_plan_refresh_stream(
     if not tables.commits().limit(1).count():
         edited = apply_score_edits(scores, spark.createDataFrame([], LATEST_SCHEMA))
         return allocate(edited, budget_long, pack=pack, carry=("edited",))
-    return tables.latest_version("plan", PLAN_SCHEMA)
+    return tables.read_parts("plan", PLAN_SCHEMA)
 
 
 def current_from_batch(batch: DataFrame) -> DataFrame:
@@ -225,6 +224,7 @@ def current_from_batch(batch: DataFrame) -> DataFrame:
         p["valid"].alias("valid"),
         p["score"].alias("score"),
         "edit_count",
+        "division",
     )
 
 

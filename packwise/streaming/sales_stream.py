@@ -8,6 +8,10 @@ sales file it touches again on all lines stored so far, with the batch rules of
 and a line that arrives again counts once.  So once all lines have arrived, the
 result is that of the batch job, whatever the order and however often the job
 was restarted.
+
+Lines and verdicts are kept in parts by file name, monthly sums by month.  A
+verdict names the months its file counted in, so a batch reads and writes the
+parts of its own files and of their months before and now, and no others.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import types as T
 
 from packwise.session import materialize, new_work_path, stream_path
 from packwise.sources import sales as sales_src
-from packwise.streaming.batch_tables import BatchTables
+from packwise.streaming.batch_tables import BatchTables, parts_of
 
 LINE_SCHEMA = T.StructType(
     [
@@ -52,7 +56,13 @@ def read_sales_stream(
 
 
 FILE_MONTHS_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), *MONTHLY_SCHEMA.fields])
-VERDICT_SCHEMA = T.StructType([*REJECT_SCHEMA.fields, T.StructField("accepted", T.BooleanType())])
+VERDICT_SCHEMA = T.StructType(
+    [
+        *REJECT_SCHEMA.fields,
+        T.StructField("accepted", T.BooleanType()),
+        T.StructField("months", T.ArrayType(T.StringType())),
+    ]
+)
 
 
 def replaced(before: DataFrame, touched: DataFrame, now: DataFrame) -> DataFrame:
@@ -74,24 +84,28 @@ def run_sales_stream(
         if tables.is_committed(batch_id):
             return
         attempt = tables.new_attempt()
-        verdicts_before = tables.latest_version("verdicts", VERDICT_SCHEMA)
-        months_before = tables.latest_version("file_months", FILE_MONTHS_SCHEMA)
-        stored = tables.read("lines", LINE_SCHEMA).select(*LINE_SCHEMA.fieldNames())
-        tables.append("lines", batch, batch_id, attempt)
-        arrived = tables.read_attempt("lines", batch_id, attempt)
-        touched = materialize(arrived.select("file_name").distinct(), "touched-sales-files")
-        lines = stored.join(touched, "file_name", "left_semi").unionByName(arrived)
-        lines = materialize(lines.dropDuplicates(["file_name", "line_no"]), "touched-sales-lines")
-        files, months = sales_src.judge(lines)
-        verdicts = materialize(replaced(verdicts_before, touched, files), "sales-verdicts")
-        file_months = materialize(replaced(months_before, touched, months), "sales-file-months")
-        tables.write_version("verdicts", verdicts, batch_id, attempt)
-        tables.write_version("file_months", file_months, batch_id, attempt)
-        tables.write_version("rejects", verdicts.where("not accepted").select("file_name", "reason"), batch_id, attempt)
-        monthly = file_months.groupBy("year_month", "country", "division_gender").agg(
+        touched = materialize(batch.select("file_name").distinct(), "touched-sales-files")
+        file_parts = parts_of(touched, "file_name")
+        tables.append("lines", batch, ["file_name"], attempt)
+        lines = tables.read_appended("lines", LINE_SCHEMA, file_parts, attempt).join(touched, "file_name", "left_semi")
+        files, months = sales_src.judge(
+            materialize(lines.dropDuplicates(["file_name", "line_no"]), "touched-sales-lines")
+        )
+        months = tables.stage("judged_months", months, attempt)
+        counted = months.groupBy("file_name").agg(F.collect_set("year_month").alias("months"))
+
+        before = tables.read_parts("verdicts", VERDICT_SCHEMA, file_parts)
+        left = before.join(touched, "file_name", "left_semi").select(F.explode("months").alias("year_month"))
+        month_parts = parts_of(months.select("year_month").union(left), "year_month")
+        verdicts = replaced(before, touched, files.join(counted, "file_name", "left"))
+        tables.replace_parts("verdicts", verdicts, ["file_name"], file_parts, attempt)
+
+        sums = replaced(tables.read_parts("file_months", FILE_MONTHS_SCHEMA, month_parts), touched, months)
+        sums = tables.replace_parts("file_months", sums, ["year_month"], month_parts, attempt)
+        monthly = sums.groupBy("year_month", "country", "division_gender").agg(
             F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales")
         )
-        tables.write_version("monthly_sales", monthly, batch_id, attempt)
+        tables.replace_parts("monthly_sales", monthly, ["year_month"], month_parts, attempt)
         tables.commit(batch_id, attempt)
 
     query = (
@@ -102,7 +116,8 @@ def run_sales_stream(
         .start()
     )
     query.awaitTermination()
-    return tables.latest_version("monthly_sales", MONTHLY_SCHEMA), tables.latest_version("rejects", REJECT_SCHEMA)
+    rejects = tables.read_parts("verdicts", VERDICT_SCHEMA).where("not accepted").select(*REJECT_SCHEMA.fieldNames())
+    return tables.read_parts("monthly_sales", MONTHLY_SCHEMA), rejects
 
 
 def stream_sales_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from packwise.functions.text import key_text
 from packwise.plans.inputs import PlanningInputs
 from packwise.session import RECOMMENDED_CONF, materialize, new_work_path, stream_path
 from packwise.sources.catalog import scores_long
-from packwise.streaming.batch_tables import BatchTables
+from packwise.streaming.batch_tables import PARTS, BatchTables, parts_of
 from packwise.streaming.edits_stream import FILES_PER_BATCH, read_edit_stream
 
 DEFAULT_DAYS = 7
@@ -144,13 +144,14 @@ def run_stalled_grading_stream(
         if tables.is_committed(batch_id):
             return
         attempt = tables.new_attempt()
-        before = tables.latest_version("styles", _STYLES)
-        tables.append("touched", batch, batch_id, attempt)
-        touched = tables.read_attempt("touched", batch_id, attempt)
+        touched = tables.stage("touched", batch, attempt)
+        parts = parts_of(touched, *_GROUP)
+        before = tables.read_parts("styles", _STYLES, parts)
         styles = before.join(touched, _GROUP, "left_anti").unionByName(touched)
-        tables.write_version("styles", styles, batch_id, attempt)
-        written = spark.read.schema(_STYLES).parquet(f"{output_dir}/styles/{batch_id}-{attempt}")
-        tables.write_version("stalled", stalled_styles(written, days), batch_id, attempt)
+        tables.replace_parts("styles", styles, _GROUP, parts, attempt)
+        # Time passes for every style, so the list is made from all of them.
+        stalled = stalled_styles(tables.read_parts("styles", _STYLES, pending=True), days)
+        tables.replace_parts("stalled", stalled, ["style", "market"], list(range(PARTS)), attempt)
         tables.commit(batch_id, attempt)
 
     writer = (
@@ -168,7 +169,7 @@ def run_stalled_grading_stream(
     finally:
         spark.conf.unset(_PROVIDER) if before is None else spark.conf.set(_PROVIDER, before)
     query.awaitTermination()
-    return tables.latest_version("stalled", LIST_SCHEMA)
+    return tables.read_parts("stalled", LIST_SCHEMA)
 
 
 def stalled_grading(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:

@@ -12,6 +12,7 @@ from packwise.plans import jobs, queries
 from packwise.plans.inputs import PlanningInputs
 from packwise.sources import sales as sales_src
 from packwise.streaming import edits_stream, sales_stream
+from packwise.streaming.batch_tables import BatchTables
 from packwise.streaming.edits_stream import run_score_edit_stream
 from packwise.streaming.sales_stream import run_sales_stream
 
@@ -123,3 +124,32 @@ def test_sales_stream_matches_batch(spark, tiny):
     _, _, batch = sales_src.ingest(lines)
     norm = lambda df: sorted((r.year_month, r.country, r.division_gender, round(r.sales, 6)) for r in df.collect())
     assert norm(monthly) == norm(batch)
+
+
+def test_a_batch_rewrites_only_the_parts_it_touches(spark):
+    """Made-up sales files: the second of three batches concerns one month, the
+    last one spoils a file that counted in two."""
+    work = tempfile.mkdtemp(prefix="packwise-test-")
+    header = "Anio,Mes,Dia,U_Division,U_Genero,Cantidad"
+    arrivals = [
+        [(f"ventas_GT-{i}.csv", 1, header) for i in range(20)]
+        + [(f"ventas_GT-{i}.csv", 2 + m, f"2023,{1 + (i + m) % 12},5,ATHLETIC,M,{i + 1}") for i in range(20) for m in (0, 1)],
+        [("ventas_RD-new.csv", 1, header), ("ventas_RD-new.csv", 2, "2024,3,1,ATHLETIC,M,7")],
+        [("ventas_GT-0.csv", 4, "2023,2,31,ATHLETIC,M,1")],
+    ]
+    parts, sums = [], []
+    for n, rows_ in enumerate(arrivals):
+        spark.createDataFrame(rows_, "file_name string, line_no long, line string").coalesce(1).write.parquet(f"{work}/in/{n}")
+        monthly, rejects = run_sales_stream(spark, f"{work}/in", f"{work}/out", f"{work}/ckpt")
+        parts.append(BatchTables(spark, f"{work}/out").commits().orderBy(F.desc("_batch")).first()["_parts"])
+        sums.append({(r.year_month, r.country): r.sales for r in monthly.collect()})
+
+    def rewritten(table, batch):
+        return sum(parts[batch - 1][table].get(p) != attempt for p, attempt in parts[batch][table].items())
+
+    assert [rewritten(t, 1) for t in ("verdicts", "file_months", "monthly_sales")] == [1, 1, 1]
+    assert rewritten("verdicts", 2) == 1 and rewritten("monthly_sales", 2) in (1, 2)
+    assert sums[1] == sums[0] | {("2024-03", "RD"): 7.0}
+    # File 0 counted 1 in January and in February.
+    assert sums[2] == sums[1] | {(m, "GT"): sums[1][m, "GT"] - 1 for m in ("2023-01", "2023-02")}
+    assert [tuple(r) for r in rejects.collect()] == [("ventas_GT-0.csv", "bad_date")]
