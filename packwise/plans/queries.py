@@ -19,6 +19,7 @@ from packwise.functions.scores import score_issue
 from packwise.functions.text import key_text
 from packwise.operators import (
     allocation,
+    budget_proposal,
     change_log,
     change_points,
     feature_range,
@@ -396,6 +397,20 @@ def plan_vs_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = PlanningInputs(spark, data_dir)
     return sales_reports.plan_vs_history(_plan(inp), _ingest(inp)[2], markets_frame(spark, inp.markets))
 
+
+def propose_budget_from_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's budget shared out again by the last twelve months' sales.
+
+    The proposal is also written as a budget sheet that ``load_budget`` reads."""
+    inp = PlanningInputs(spark, data_dir)
+    proposal = materialize(
+        budget_proposal.propose_budget(inp.clean_catalog(), inp.budget_long(), _ingest(inp)[2], inp.markets),
+        "budget-proposal",
+    )
+    export_src.write_table(budget_proposal.budget_sheet(proposal, inp.markets), new_work_path(spark, "budget-sheet"))
+    return proposal.drop("row_ord")
+
+
 def sales_label_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales labels that belong to no catalog division, and their files."""
     divisions = PlanningInputs(spark, data_dir).clean_catalog().select("division")
