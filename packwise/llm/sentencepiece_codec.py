@@ -1,22 +1,24 @@
-"""SentencePiece encoding by a Viterbi search that shares prefixes, and decoding.
+"""SentencePiece encoding by a forward search that shares prefixes, and decoding.
 
 Texts are normalised by the model's own rules, which also mark spaces.  No
-piece has a mark after another character, so the best segmentation of a text
-is that of its marked words one by one.  The distinct words of a batch are
-sorted, which walks their trie depth-first: each word keeps the forward scores
-of the prefix it shares with the word before and computes only the rest.
-
-Unigram models give log-probabilities.  BPE models list their pieces in merge
-order instead; there the probability follows from the rank by Zipf's law.
-Such ids are the likeliest segmentation, which may differ from replayed merges;
-they decode to the same text.  Characters without a piece are written as bytes.
+piece has a mark after another character, so the segmentation of a text is that
+of its marked words one by one.  The distinct words of a batch are sorted, which
+walks their trie depth-first: each word keeps the forward steps of the prefix it
+shares with the word before and computes only the rest.
+
+For a Unigram model a step is Viterbi's: the last piece of the likeliest
+segmentation of the prefix.  A BPE model has no likelihoods but merges in a fixed
+order.  There, too, each prefix has one last piece: the one that stays whole,
+and apart from the piece before it, when the two are merged from characters.
+Characters without a piece are written as bytes, or a run of them as one unknown id
+if the model has no bytes.  Ids equal those of the sentencepiece library.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,9 @@ from packwise.llm.words import WordMemory, in_portions
 MARK = "▁"
 _UNITS = regex.compile(rf"{MARK}*[^{MARK}\t\n]+|{MARK}+|[\t\n]+")
 
+# Pairs of pieces a worker remembers as staying apart or not; some 40 MB.
+PAIRS = 200_000
+
 
 class PieceCodec:
     """Encoder and decoder over the pieces of one model file."""
@@ -47,9 +52,8 @@ class PieceCodec:
         if any(MARK in pieces[i].lstrip(MARK) or (len(pieces[i]) > 1 and regex.search(r"[\t\n]", pieces[i])) for i in plain):
             raise ValueError("the model has pieces that span words")
         scores = [self.model.get_score(i) for i in plain]
-        if all(s == int(s) for s in scores):
-            total = sum(1 / (rank + 2.7) for rank in range(len(plain)))
-            scores = [-math.log((rank + 2.7) * total) for rank in range(len(plain))]
+        # BPE models number their pieces in the order of merges.
+        self.by_merges = all(s == int(s) for s in scores)
         self.ids = {pieces[i]: i for i in plain}
         # Every ending of a piece; None where the ending is no piece itself.
         self.endings: dict[str, float | None] = {}
@@ -66,31 +70,64 @@ class PieceCodec:
         ]
         self.pieces = pa.array(self.raw, pa.binary())
         self.words = WordMemory(self.encode_words)
+        self.stay_apart = lru_cache(maxsize=PAIRS)(self._stay_apart)
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids (little-endian, 32 bits) of each marked word; quickest if sorted."""
-        endings, unknown = self.endings, self.unknown
-        best, step = [0.0], [0]
+        # Per prefix: the length of its last piece, 0 for a character without one.
+        steps, best = [0], [0.0]
         out, before = [], ""
         for word in words:
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
                 shared += 1
-            del best[shared + 1 :], step[shared + 1 :]
+            del steps[shared + 1 :], best[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                top, length = best[end - 1] + unknown, -1
-                for start in range(end - 1, -1, -1):
-                    score = endings.get(word[start:end], False)
-                    if score is False:
-                        break
-                    if score is not None and best[start] + score > top:
-                        top, length = best[start] + score, end - start
-                best.append(top)
-                step.append(length)
-            out.append(self._trace(word, step))
+                if self.by_merges:
+                    steps.append(self._last_merged(word, end, steps))
+                else:
+                    length, score = self._likeliest(word, end, best)
+                    steps.append(length)
+                    best.append(score)
+            out.append(self._trace(word, steps))
             before = word
         return out
 
+    def _pieces_before(self, word: str, end: int) -> Iterator[tuple[int, float]]:
+        """Start and score of each piece that ends here, the shortest first."""
+        for start in range(end - 1, -1, -1):
+            score = self.endings.get(word[start:end], False)
+            if score is False:
+                return
+            if score is not None:
+                yield start, score
+
+    def _likeliest(self, word: str, end: int, best: list[float]) -> tuple[int, float]:
+        length, top = 0, best[end - 1] + self.unknown
+        for start, score in self._pieces_before(word, end):
+            # Of equals, the longest last piece.
+            if best[start] + score >= top:
+                length, top = end - start, best[start] + score
+        return length, top
+
+    def _last_merged(self, word: str, end: int, steps: list[int]) -> int:
+        for start, _ in reversed(list(self._pieces_before(word, end))):
+            if self.stay_apart(word[start - max(steps[start], 1) : start] if start else "", word[start:end]):
+                return end - start
+        return 0
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging the characters of both ends with just these two pieces."""
+        parts = [*left, *right]
+        while len(parts) > 1:
+            scores = [self.endings.get(a + b) for a, b in pairwise(parts)]
+            top = max((s for s in scores if s is not None), default=None)
+            if top is None:
+                break
+            at = scores.index(top)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts == ([left, right] if left else [right])
+
     def _trace(self, word: str, step: list[int]) -> bytes:
         ids, end = [], len(word)
         while end:
@@ -104,7 +141,13 @@ class PieceCodec:
         return np.array(ids[::-1], "<i4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return self.words.join([_UNITS.findall(self.model.normalize(t)) for t in texts])
+        encoded = self.words.join([_UNITS.findall(self.model.normalize(t)) for t in texts])
+        return encoded if self.bytes else [self._one_unknown_per_run(ids) for ids in encoded]
+
+    def _one_unknown_per_run(self, encoded: bytes) -> bytes:
+        ids = np.frombuffer(encoded, "<i4")
+        unknown = ids == self.unknown_id
+        return ids[~(unknown & np.concatenate([[False], unknown[:-1]]))].tobytes() if len(ids) else encoded
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list of ids; the space the model puts first is taken off."""
