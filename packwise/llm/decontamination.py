@@ -10,21 +10,31 @@ when it occurs whole.
 
 from __future__ import annotations
 
+import math
+import pickle
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import regex
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from packwise.llm.columns import as_row, column, restored
+from packwise.llm.words import in_portions
+from packwise.session import new_work_path
 
 WINDOW = 13
-# Words of items per automaton; a larger benchmark gets several, each of which
-# every document passes, so a task's memory doesn't grow with the benchmark.
-BLOCK_WORDS = 100_000
+# Characters of items per automaton; a larger benchmark gets several.  Every
+# document passes each of them, one loaded at a time, so a task's memory doesn't
+# grow with the benchmark.
+BLOCK_CHARS = 600_000
 
 # Digits, letters and every character outside ASCII, once A-Z is lower-cased.
 _WORDS = regex.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -61,7 +71,7 @@ class ItemAutomaton:
         for _, words in items:
             at = 0
             for word in words:
-                at = automaton._extend(at, word)
+                at = automaton._extend(at, sys.intern(word))
         automaton.shortest = min((min(window, len(words)) for _, words in items), default=window)
         for item, words in items:
             automaton._register(item, words)
@@ -163,18 +173,35 @@ class ItemAutomaton:
         return at
 
 
-def _blocks(items: DataFrame, window: int) -> list[ItemAutomaton]:
-    blocks, held, size = [], [], 0
-    for row in items.select("item_id", "text").toLocalIterator():
-        words = words_of(row.text)
-        held.append((str(row.item_id), words))
-        size += len(words)
-        if size >= BLOCK_WORDS:
-            blocks.append(ItemAutomaton.build(held, window))
-            held, size = [], 0
-    if held or not blocks:
-        blocks.append(ItemAutomaton.build(held, window))
-    return blocks
+def _store_automata(items: DataFrame, window: int, block_chars: int) -> list[str]:
+    """Build the automata in tasks, one per block of items, and have Spark hand
+    their files to every executor.  Returns the files' names."""
+    spark = items.sparkSession
+    texts = items.select(
+        F.coalesce(F.col("item_id").cast("string"), F.lit("None")).alias("item_id"), F.col("text").alias("text")
+    )
+    texts = texts.filter("text is not null").distinct()
+    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+
+    def build(block: pd.DataFrame) -> pd.DataFrame:
+        held = zip(block["item_id"], map(words_of, block["text"]), strict=True)
+        return pd.DataFrame({"automaton": [pickle.dumps(ItemAutomaton.build(held, window))]})
+
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(math.ceil(chars / block_chars) or 1))
+    automata = texts.groupBy(block.alias("block")).applyInPandas(build, "automaton binary")
+    folder = new_work_path(spark, "benchmark-automata")
+    automata.write.option("maxRecordsPerFile", 1).parquet(folder)
+    files = spark.read.parquet(folder).inputFiles()
+    for file in files:
+        spark.sparkContext.addFile(file)
+    return [file.rsplit("/", 1)[-1] for file in files]
+
+
+@lru_cache(maxsize=1)
+def _load_automata(file: str) -> list[ItemAutomaton]:
+    """What a file holds: one automaton, or none.  A worker process keeps it only
+    until it needs the next file."""
+    return [pickle.loads(stored) for stored in pq.read_table(SparkFiles.get(file))["automaton"].to_pylist()]
 
 
 def _merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -199,7 +226,11 @@ def cut_words(text: str, runs: list[tuple[int, int]]) -> str:
 
 
 def find_contamination(
-    docs: DataFrame, items: DataFrame, window: int = WINDOW, max_share: float = 0.05
+    docs: DataFrame,
+    items: DataFrame,
+    window: int = WINDOW,
+    max_share: float = 0.05,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """Every column of ``docs`` plus n_words, n_hit, items (ids as sorted
     strings), contaminated and clean_text.
@@ -207,8 +238,8 @@ def find_contamination(
     A document is contaminated if hit words make up ``max_share`` of its words
     or more; its clean_text then lacks the hit spans, else it is the text as it
     was.  A null text has no words.  Input columns named like an added one are
-    replaced.  ``items`` (item_id, text) is a reference set read through the
-    Spark driver; items without words match nothing, repeated ids are one item.
+    replaced.  Of ``items`` (item_id, text), those without words match nothing, and
+    repeated ids are one item.
     """
     added = {
         "n_words": T.LongType(),
@@ -218,29 +249,33 @@ def find_contamination(
         "clean_text": T.StringType(),
     }
     kept = docs.select(*[column(c) for c in docs.columns if c.lower() not in added])
-    spark = docs.sparkSession
-    shared = [spark.sparkContext.broadcast(block) for block in _blocks(items, window)]
+    files = _store_automata(items, window, block_chars)
     schema = T.StructType([*kept.schema.fields, *(T.StructField(n, t) for n, t in added.items())])
     text_at = [c.lower() for c in kept.columns].index("text")
 
-    def judge(text: str | None) -> tuple[int, int, list[str], bool, str | None]:
-        words = words_of(text)
-        runs, found = [], set()
-        for block in shared:
-            more, ids = block.value.scan(words)
-            runs += more
-            found |= ids
-        runs = _merged(runs)
-        hit = sum(end - start for start, end in runs)
-        bad = hit > 0 and hit / len(words) >= max_share
-        return len(words), hit, sorted(found), bad, cut_words(text, runs) if bad else text
+    def scan(texts: list[str | None]) -> Iterator[tuple[int, int, list[str], bool, str | None]]:
+        words = [words_of(text) for text in texts]
+        runs: list[list[tuple[int, int]]] = [[] for _ in texts]
+        found: list[set] = [set() for _ in texts]
+        for file in files:
+            for automaton in _load_automata(file):
+                for i, own in enumerate(words):
+                    more, ids = automaton.scan(own)
+                    runs[i] += more
+                    found[i] |= ids
+        for text, own, spans, ids in zip(texts, words, map(_merged, runs), found, strict=True):
+            hit = sum(end - start for start, end in spans)
+            bad = hit > 0 and hit / len(own) >= max_share
+            yield len(own), hit, sorted(ids), bad, cut_words(text, spans) if bad else text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.int64(), pa.int64(), pa.list_(pa.string()), pa.bool_(), pa.string()]
         for batch in batches:
-            columns = list(zip(*(judge(t.as_py()) for t in batch.column(text_at)), strict=True)) or [[]] * 5
-            types = [pa.int64(), pa.int64(), pa.list_(pa.string()), pa.bool_(), pa.string()]
-            new = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=schema.names)
+            texts = batch.column(text_at).to_pylist()
+            for start, end in in_portions([t or "" for t in texts]):
+                columns = zip(*scan(texts[start:end]), strict=True)
+                new = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
+                yield pa.RecordBatch.from_arrays([*batch.slice(start, end - start).columns, *new], names=schema.names)
 
     return kept.mapInArrow(run, schema)
 

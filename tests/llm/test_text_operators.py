@@ -6,7 +6,7 @@ import random
 import re
 
 import numpy as np
-import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from packwise.llm import (
@@ -143,6 +143,24 @@ def test_benchmark_text(spark):
     assert got[5][1:4] == (20, ["1"], False)
     kept = by_id(decontamination.remove_contamination(documents(spark, texts), items), "text", "word")
     assert 2 not in kept and kept[5] == (texts[5], "w5")
+    assert decontamination.find_contamination(documents(spark, texts).limit(0), items).count() == 0
+    without = by_id(decontamination.find_contamination(documents(spark, texts), items.limit(0)), "n_words", "n_hit")
+    assert without[2] == (22, 0)
+
+
+def test_benchmark_in_many_blocks(spark):
+    pick = random.Random(9)
+    item_texts = [" ".join(pick.choices("abcdef", k=pick.randint(1, 12))) for _ in range(40)]
+    items = spark.createDataFrame(list(enumerate(item_texts)), "item_id int, text string")
+    texts = [" ".join(pick.choices("abcdefg", k=50)) for _ in range(30)]
+    results = [
+        by_id(
+            decontamination.find_contamination(documents(spark, texts), items, window=4, block_chars=chars),
+            "n_words", "n_hit", "items", "contaminated", "clean_text",
+        )
+        for chars in (60, 10**6)
+    ]
+    assert results[0] == results[1] and any(hit for _, hit, *_ in results[0].values())
 
 
 def test_automaton_against_all_windows():
@@ -200,29 +218,15 @@ def test_near_duplicates_of_odd_texts(spark):
     assert simhash.group_near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_pieces_round_trip_and_match_a_plain_search(spark):
+def test_pieces_round_trip_and_equal_the_librarys(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = [*ODD, "  two  spaces \n\ttab ", " ", "a" * 5000]
     got = by_id(sentencepiece_codec.encode_and_check(documents(spark, texts), path), "text_sha256", "ids")
-    assert all(got[i][0] == hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts))
-    with open(path, "rb") as file:
-        codec = sentencepiece_codec.PieceCodec(file.read())
-    pick = random.Random(4)
-    words = sorted({"▁" + "".join(pick.choice("thein ñ☃") for _ in range(pick.randint(1, 9))).replace(" ", "") for _ in range(300)})
-    for word, ids in zip(words, codec.encode_words(words), strict=True):
-        best = [0.0] + [float("-inf")] * len(word)
-        for end in range(1, len(word) + 1):
-            best[end] = max(
-                [best[end - 1] + codec.unknown]
-                + [best[a] + codec.endings[word[a:end]] for a in range(end) if codec.endings.get(word[a:end]) is not None]
-            )
-        cost, run = 0.0, b""
-        for i in np.frombuffer(ids, "<i4").tolist():
-            if i in codec.bytes.values():
-                run += codec.raw[i]
-            else:
-                cost += codec.endings[codec.model.id_to_piece(i)]
-        assert cost + len(run.decode()) * codec.unknown == pytest.approx(best[-1])
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    for i, text in enumerate(texts):
+        assert got[i] == (hashlib.sha256((text or "").encode()).hexdigest(), library.encode(text or ""))
+    empty = sentencepiece_codec.encode_and_check(documents(spark, texts).limit(0), path)
+    assert empty.count() == 0
 
 
 def test_token_files(spark):
