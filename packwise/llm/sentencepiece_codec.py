@@ -31,10 +31,20 @@ from pyspark.sql import functions as F
 from packwise.llm.words import WordMemory, in_portions
 
 MARK = "▁"
-_UNITS = regex.compile(rf"{MARK}*[^{MARK}\t\n]+|{MARK}+|[\t\n]+")
+_WORDS = regex.compile(rf"{MARK}*[^{MARK}\t\n]+|{MARK}+|[\t\n]+")
+# Most models have no piece that joins letters to other characters.  Letters and
+# what stands around them are then words of their own, of which there are fewer.
+_LETTERS = r"\p{L}\p{M}"
+_MIXED = regex.compile(rf"[{_LETTERS}][^{_LETTERS}]|[^{_LETTERS}{MARK}][{_LETTERS}]")
+_PARTS = regex.compile(rf"{MARK}*[{_LETTERS}]+|{MARK}*[^{MARK}\t\n{_LETTERS}]+|{MARK}+|[\t\n]+")
 
 # Pairs of pieces a worker remembers as staying apart or not; some 40 MB.
 PAIRS = 200_000
+NO_PIECE = float("-inf")
+
+
+def _stored(piece_id: int) -> bytes:
+    return piece_id.to_bytes(4, "little")
 
 
 class PieceCodec:
@@ -51,19 +61,20 @@ class PieceCodec:
         ]
         if any(MARK in pieces[i].lstrip(MARK) or (len(pieces[i]) > 1 and regex.search(r"[\t\n]", pieces[i])) for i in plain):
             raise ValueError("the model has pieces that span words")
+        self.split = _WORDS if any(_MIXED.search(pieces[i]) for i in plain) else _PARTS
         scores = [self.model.get_score(i) for i in plain]
         # BPE models number their pieces in the order of merges.
         self.by_merges = all(s == int(s) for s in scores)
-        self.ids = {pieces[i]: i for i in plain}
-        # Every ending of a piece; None where the ending is no piece itself.
-        self.endings: dict[str, float | None] = {}
+        self.ids = {pieces[i]: _stored(i) for i in plain}
+        # Every ending of a piece, with its score if it is a piece itself.
+        self.endings: dict[str, float] = {}
         for i in plain:
             for start in range(1, len(pieces[i])):
-                self.endings.setdefault(pieces[i][start:], None)
+                self.endings.setdefault(pieces[i][start:], NO_PIECE)
         self.endings.update({pieces[i]: s for i, s in zip(plain, scores, strict=True)})
         self.unknown = min(scores, default=0.0) - 10
-        self.bytes = {int(pieces[i][3:5], 16): i for i in range(size) if self.model.is_byte(i)}
-        self.unknown_id = self.model.unk_id()
+        self.bytes = {int(pieces[i][3:5], 16): _stored(i) for i in range(size) if self.model.is_byte(i)}
+        self.unknown_id = _stored(self.model.unk_id())
         self.raw = [
             bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else b"" if self.model.is_control(i) else p.encode()
             for i, p in enumerate(pieces)
@@ -74,79 +85,87 @@ class PieceCodec:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids (little-endian, 32 bits) of each marked word; quickest if sorted."""
-        # Per prefix: the length of its last piece, 0 for a character without one.
-        steps, best = [0], [0.0]
+        forward = self._merge_forward if self.by_merges else self._likeliest_forward
+        # Per prefix: its ids, and its last piece or the score of its segmentation.
+        ids, steps = [b""], ["" if self.by_merges else 0.0]
         out, before = [], ""
         for word in words:
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
                 shared += 1
-            del steps[shared + 1 :], best[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                if self.by_merges:
-                    steps.append(self._last_merged(word, end, steps))
-                else:
-                    length, score = self._likeliest(word, end, best)
-                    steps.append(length)
-                    best.append(score)
-            out.append(self._trace(word, steps))
+            del ids[shared + 1 :], steps[shared + 1 :]
+            forward(word, ids, steps)
+            out.append(ids[-1])
             before = word
         return out
 
-    def _pieces_before(self, word: str, end: int) -> Iterator[tuple[int, float]]:
-        """Start and score of each piece that ends here, the shortest first."""
-        for start in range(end - 1, -1, -1):
-            score = self.endings.get(word[start:end], False)
-            if score is False:
-                return
-            if score is not None:
-                yield start, score
-
-    def _likeliest(self, word: str, end: int, best: list[float]) -> tuple[int, float]:
-        length, top = 0, best[end - 1] + self.unknown
-        for start, score in self._pieces_before(word, end):
-            # Of equals, the longest last piece.
-            if best[start] + score >= top:
-                length, top = end - start, best[start] + score
-        return length, top
-
-    def _last_merged(self, word: str, end: int, steps: list[int]) -> int:
-        for start, _ in reversed(list(self._pieces_before(word, end))):
-            if self.stay_apart(word[start - max(steps[start], 1) : start] if start else "", word[start:end]):
-                return end - start
-        return 0
+    def _likeliest_forward(self, word: str, ids: list[bytes], best: list[float]) -> None:
+        for end in range(len(ids), len(word) + 1):
+            top, found = best[end - 1] + self.unknown, None
+            for start in range(end - 1, -1, -1):
+                score = self.endings.get(word[start:end], False)
+                if score is False:
+                    break
+                # Of equals, the longest last piece.
+                if best[start] + score >= top:
+                    top, found = best[start] + score, start
+            best.append(top)
+            ids.append(self._without_piece(word, ids) if found is None else ids[found] + self.ids[word[found:end]])
+
+    def _merge_forward(self, word: str, ids: list[bytes], last: list[str]) -> None:
+        endings, stay_apart = self.endings, self.stay_apart
+        for end in range(len(ids), len(word) + 1):
+            pieces = []
+            for start in range(end - 1, -1, -1):
+                piece = word[start:end]
+                score = endings.get(piece, False)
+                if score is False:
+                    break
+                if score != NO_PIECE:
+                    pieces.append((start, piece))
+            for start, piece in reversed(pieces):
+                # One piece always fits, so the shortest needs no test.
+                if start == end - 1 or stay_apart(last[start], piece):
+                    ids.append(ids[start] + self.ids[piece])
+                    last.append(piece)
+                    break
+            else:
+                ids.append(self._without_piece(word, ids))
+                last.append(word[end - 1])
+
+    def _without_piece(self, word: str, ids: list[bytes]) -> bytes:
+        """Ids of the next prefix, whose last character has no piece."""
+        raw = word[len(ids) - 1].encode("utf-8")
+        return ids[-1] + (b"".join(self.bytes[b] for b in raw) if self.bytes else self.unknown_id)
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both ends with just these two pieces."""
-        parts = [*left, *right]
-        while len(parts) > 1:
-            scores = [self.endings.get(a + b) for a, b in pairwise(parts)]
-            top = max((s for s in scores if s is not None), default=None)
-            if top is None:
-                break
+        parts, edge = [*left, *right], len(left) - 1
+        score = self.endings.get
+        scores = [score(a + b, NO_PIECE) for a, b in pairwise(parts)]
+        while scores:
+            top = max(scores)
             at = scores.index(top)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            if top == NO_PIECE:
+                break
+            if at == edge:
+                return False
+            parts[at] += parts.pop(at + 1)
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], NO_PIECE)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], NO_PIECE)
+            edge -= at < edge
         return parts == ([left, right] if left else [right])
 
-    def _trace(self, word: str, step: list[int]) -> bytes:
-        ids, end = [], len(word)
-        while end:
-            if step[end] > 0:
-                ids.append(self.ids[word[end - step[end] : end]])
-                end -= step[end]
-            else:
-                end -= 1
-                raw = word[end].encode("utf-8")
-                ids.extend([self.bytes[b] for b in reversed(raw)] if self.bytes else [self.unknown_id])
-        return np.array(ids[::-1], "<i4").tobytes()
-
     def encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.words.join([_UNITS.findall(self.model.normalize(t)) for t in texts])
+        encoded = self.words.join([self.split.findall(self.model.normalize(t)) for t in texts])
         return encoded if self.bytes else [self._one_unknown_per_run(ids) for ids in encoded]
 
     def _one_unknown_per_run(self, encoded: bytes) -> bytes:
         ids = np.frombuffer(encoded, "<i4")
-        unknown = ids == self.unknown_id
+        unknown = ids == self.model.unk_id()
         return ids[~(unknown & np.concatenate([[False], unknown[:-1]]))].tobytes() if len(ids) else encoded
 
     def decode(self, ids: pa.ListArray) -> list[str]:

@@ -13,7 +13,7 @@ class WordMemory:
     """Encoded words, kept for as long as they fit.
 
     ``encode`` turns a list of distinct words into their encodings.  When the
-    memory is full it starts afresh; results never depend on it.
+    memory is full it keeps only words in use; results never depend on it.
     """
 
     def __init__(self, encode: Callable[[list[str]], Sequence[bytes]], limit: int = LIMIT):
@@ -26,8 +26,7 @@ class WordMemory:
         wanted = set().union(*texts)
         new = wanted - self._known.keys()
         if len(self._known) + len(new) > self._limit:
-            self._known.clear()
-            new = wanted
+            self._known = {word: self._known[word] for word in wanted - new}
         words = sorted(new)
         self._known.update(zip(words, self._encode(words), strict=True))
         look_up = self._known.__getitem__

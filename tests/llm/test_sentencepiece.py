@@ -23,21 +23,26 @@ def field(number: int, value: bytes | int | float) -> bytes:
     return bytes([number << 3, value])
 
 
-def unigram_model() -> bytes:
+def unigram_model(**more: float) -> bytes:
     """A small model with many equal scores, written out by hand."""
     scores = {"▁": 2.5, "a": 3.5, "b": 3.5, "c": 3.5, "$": 3.5, "$$": 4.25, "▁a": 4.25, "ab": 4.25, "ba": 4.25}
-    scores |= {"bb": 4.25, "▁ab": 6.5, "abc": 7.75, "bc": 4.25, "cab": 7.75, "é": 5.5, "aa": 7.0, ".": 3.5}
+    scores |= {"bb": 4.25, "▁ab": 6.5, "abc": 7.75, "bc": 4.25, "cab": 7.75, "é": 5.5, "aa": 7.0, ".": 3.5} | more
     pieces = [field(1, field(1, b"<unk>") + field(2, 0.0) + field(3, 2))]
     pieces += [field(1, field(1, piece.encode()) + field(2, -score)) for piece, score in scores.items()]
     return b"".join(pieces) + field(2, field(3, 1))
 
 
+def mixed_model() -> bytes:
+    """The same with a piece that joins letters to another character."""
+    return unigram_model(**{"b.a": 5.25})
+
+
 def merge_model() -> bytes:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         return file.read()
 
 
-@pytest.mark.parametrize("make_model", [unigram_model, merge_model])
+@pytest.mark.parametrize("make_model", [unigram_model, mixed_model, merge_model])
 def test_ids_equal_the_librarys(make_model):
     model = make_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
