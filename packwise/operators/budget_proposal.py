@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from packwise.functions.numeric import DEFAULT_PACK
 from packwise.functions.scores import score_weight_micros
 from packwise.operators.apportion import apportion
+from packwise.session import materialize
 from packwise.sources.markets import Market, column_suffix
 
 MONTHS = 12
@@ -27,6 +28,7 @@ def _month_number(year_month: str) -> Column:
 
 def recent_sales(monthly: DataFrame, months: int = MONTHS) -> DataFrame:
     """division, sales_country and recent_sales over the last months of the whole history."""
+    monthly = materialize(monthly, "monthly-sales")  # read twice here, and its sums more often later
     latest = monthly.select(F.max(_month_number("year_month"))).scalar()
     return (
         monthly.where(_month_number("year_month") > latest - months)

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from packwise.operators.budget_proposal import budget_sheet, propose_budget
+from packwise.operators.budget_proposal import budget_sheet, propose_budget, recent_sales
 from packwise.plans import queries
 from packwise.sources.budget import load_budget_long
 from packwise.sources.markets import DEFAULT_MARKETS
@@ -62,3 +62,12 @@ def test_whole_tables(spark, tiny):
     rows = queries.propose_budget_from_sales(spark, tiny).collect()
     assert sum(r.recent_sales for r in rows) > 0
     check_laws(rows)
+
+
+def test_history_is_read_once(spark, tmp_path):
+    rows = [("2024-02", "GT", "A", 5.0), ("2022-02", "GT", "A", 9.0)]
+    path = str(tmp_path / "monthly")
+    spark.createDataFrame(rows, "year_month string, country string, division_gender string, sales double").write.parquet(path)
+    recent = recent_sales(spark.read.parquet(path))
+    assert [tuple(r) for r in recent.collect()] == [("A", "GT", 5.0)]
+    assert recent.inputFiles() and not any(path in name for name in recent.inputFiles())
