@@ -5,7 +5,7 @@ from datetime import datetime
 from packwise.session import new_work_path
 from packwise.sources.markets import Market
 from packwise.streaming.edits_stream import EDIT_SCHEMA
-from packwise.streaming.stalled_grading import run_stalled_grading_stream
+from packwise.streaming.stalled_grading import _touched_skus, run_stalled_grading_stream
 
 MARKETS = (Market("GT", 0, "units_gt", "score_gt", "GT"), Market("ES", 1, "units_es", "score_es", "ES"))
 CATALOG = (
@@ -58,3 +58,15 @@ def test_provider_of_the_session_stays(spark):
         assert spark.conf.get(PROVIDER) == plain
     finally:
         spark.conf.set(PROVIDER, before)
+
+
+def test_edits_are_combined_without_python(spark, capsys):
+    """Millions of styles would each cost a call to Python; Spark's own aggregates hold the state."""
+    edits = spark.createDataFrame([(1, "a", "GT", "7", on(3)), (2, "a", "GT", "", on(1)), (3, "zz", "GT", "7", on(2))], EDIT_SCHEMA)
+    skus = spark.createDataFrame([("a", "GT", "A", True, 2)], "sku string, market string, style string, was_open boolean, open_skus long")
+    touched = _touched_skus(edits, skus)
+    assert set(map(tuple, touched.collect())) == {(True, "A", "GT", "a", on(3), False, True, 2), (False, "", "", "", on(2), True, False, 0)}
+    capsys.readouterr()
+    touched.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Pandas" not in plan
