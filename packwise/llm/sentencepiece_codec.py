@@ -4,7 +4,8 @@ Texts are normalised by the model's own rules, which also mark spaces.  No
 piece has a mark after another character, so the segmentation of a text is that
 of its marked words one by one.  The distinct words of a batch are sorted, which
 walks their trie depth-first: each word keeps the forward steps of the prefix it
-shares with the word before and computes only the rest.
+shares with the word before and computes only the rest.  The pieces that a prefix
+ends with are read off a second trie, that of the pieces.
 
 For a Unigram model a step is Viterbi's: the last piece of the likeliest
 segmentation of the prefix.  A BPE model has no likelihoods but merges in a fixed
@@ -16,6 +17,7 @@ if the model has no bytes.  Ids equal those of the sentencepiece library.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -31,15 +33,17 @@ from pyspark.sql import functions as F
 from packwise.llm.words import WordMemory, in_portions
 
 MARK = "▁"
-_WORDS = regex.compile(rf"{MARK}*[^{MARK}\t\n]+|{MARK}+|[\t\n]+")
 # Most models have no piece that joins letters to other characters.  Letters and
 # what stands around them are then words of their own, of which there are fewer.
 _LETTERS = r"\p{L}\p{M}"
 _MIXED = regex.compile(rf"[{_LETTERS}][^{_LETTERS}]|[^{_LETTERS}{MARK}][{_LETTERS}]")
-_PARTS = regex.compile(rf"{MARK}*[{_LETTERS}]+|{MARK}*[^{MARK}\t\n{_LETTERS}]+|{MARK}+|[\t\n]+")
+_LINES = regex.compile(r"[\t\n]")
+_MARKED, _OTHER, _LETTER, _BREAK = range(4)
 
 # Pairs of pieces a worker remembers as staying apart or not; some 40 MB.
 PAIRS = 200_000
+# Steps from one beginning of a piece to the next that a worker remembers; some 40 MB.
+STEPS = 500_000
 NO_PIECE = float("-inf")
 
 
@@ -47,6 +51,57 @@ def _stored(piece_id: int) -> bytes:
     return piece_id.to_bytes(4, "little")
 
 
+def _kinds(letters_apart: bool) -> np.ndarray:
+    """The kind of every code point."""
+    kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    if letters_apart:
+        every = np.arange(len(kinds), dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+        for run in regex.finditer(f"[{_LETTERS}]+", every):
+            kinds[run.start() : run.end()] = _LETTER
+    kinds[ord(MARK)] = _MARKED
+    kinds[[ord("\t"), ord("\n")]] = _BREAK
+    return kinds
+
+
+class PieceTrie:
+    """The beginnings of all pieces, linked as far as texts have led through them."""
+
+    def __init__(self, ids: dict[str, bytes]):
+        self.ids = ids
+        self.beginnings = {piece[:end] for piece in ids for end in range(len(piece) + 1)} | {""}
+        self.reached: dict[str, Beginning] = {}
+        self.steps = 0
+
+    def longest(self, text: str) -> Beginning:
+        """The longest beginning of a piece that the text ends with."""
+        while text not in self.beginnings:
+            text = text[1:]
+        if text not in self.reached:
+            self.reached[text] = Beginning(text, self)
+        return self.reached[text]
+
+
+class Beginning(dict[str, "Beginning"]):
+    """A beginning of a piece; by next character, the longest one that follows.
+
+    ``pieces`` are all pieces it ends with, longest first, with length and id.
+    """
+
+    __slots__ = ("pieces", "text", "trie")
+
+    def __init__(self, text: str, trie: PieceTrie):
+        self.text, self.trie = text, trie
+        endings = [text[start:] for start in range(len(text))]
+        self.pieces = [(len(e), e, trie.ids[e]) for e in endings if e in trie.ids]
+
+    def __missing__(self, char: str) -> Beginning:
+        following = self.trie.longest(self.text + char)
+        if self.trie.steps < STEPS:
+            self.trie.steps += 1
+            self[char] = following
+        return following
+
+
 class PieceCodec:
     """Encoder and decoder over the pieces of one model file."""
 
@@ -59,19 +114,15 @@ class PieceCodec:
             for i in range(size)
             if not (self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_unused(i))
         ]
-        if any(MARK in pieces[i].lstrip(MARK) or (len(pieces[i]) > 1 and regex.search(r"[\t\n]", pieces[i])) for i in plain):
+        if any(MARK in pieces[i].lstrip(MARK) or (len(pieces[i]) > 1 and _LINES.search(pieces[i])) for i in plain):
             raise ValueError("the model has pieces that span words")
-        self.split = _WORDS if any(_MIXED.search(pieces[i]) for i in plain) else _PARTS
+        self.kinds = _kinds(letters_apart=not any(_MIXED.search(pieces[i]) for i in plain))
         scores = [self.model.get_score(i) for i in plain]
         # BPE models number their pieces in the order of merges.
         self.by_merges = all(s == int(s) for s in scores)
         self.ids = {pieces[i]: _stored(i) for i in plain}
-        # Every ending of a piece, with its score if it is a piece itself.
-        self.endings: dict[str, float] = {}
-        for i in plain:
-            for start in range(1, len(pieces[i])):
-                self.endings.setdefault(pieces[i][start:], NO_PIECE)
-        self.endings.update({pieces[i]: s for i, s in zip(plain, scores, strict=True)})
+        self.scores = {pieces[i]: s for i, s in zip(plain, scores, strict=True)}
+        self.trie = PieceTrie(self.ids)
         self.unknown = min(scores, default=0.0) - 10
         self.bytes = {int(pieces[i][3:5], 16): _stored(i) for i in range(size) if self.model.is_byte(i)}
         self.unknown_id = _stored(self.model.unk_id())
@@ -81,86 +132,129 @@ class PieceCodec:
         ]
         self.pieces = pa.array(self.raw, pa.binary())
         self.words = WordMemory(self.encode_words)
+        self.merges = lru_cache(maxsize=PAIRS)(self._merges)
         self.stay_apart = lru_cache(maxsize=PAIRS)(self._stay_apart)
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids (little-endian, 32 bits) of each marked word; quickest if sorted."""
         forward = self._merge_forward if self.by_merges else self._likeliest_forward
-        # Per prefix: its ids, and its last piece or the score of its segmentation.
-        ids, steps = [b""], ["" if self.by_merges else 0.0]
+        # Per prefix: the id and length of its last piece, that piece or the score of
+        # the segmentation, and the beginning of a piece that the prefix ends with.
+        path = [(b"", 0, "" if self.by_merges else 0.0, self.trie.longest(""))]
         out, before = [], ""
         for word in words:
-            shared, most = 0, min(len(word), len(before))
-            while shared < most and word[shared] == before[shared]:
+            shared = 0
+            for a, b in zip(word, before):
+                if a != b:
+                    break
                 shared += 1
-            del ids[shared + 1 :], steps[shared + 1 :]
-            forward(word, ids, steps)
-            out.append(ids[-1])
+            del path[shared + 1 :]
+            forward(word[shared:], path)
+            ids, end = [], len(word)
+            while end:
+                last_id, length, _, _ = path[end]
+                ids.append(last_id)
+                end -= length
+            ids.reverse()
+            out.append(b"".join(ids))
             before = word
         return out
 
-    def _likeliest_forward(self, word: str, ids: list[bytes], best: list[float]) -> None:
-        for end in range(len(ids), len(word) + 1):
-            top, found = best[end - 1] + self.unknown, None
-            for start in range(end - 1, -1, -1):
-                score = self.endings.get(word[start:end], False)
-                if score is False:
-                    break
+    def _likeliest_forward(self, chars: str, path: list[tuple[bytes, int, float, Beginning]]) -> None:
+        for char in chars:
+            _, _, score, beginning = path[-1]
+            beginning = beginning[char]
+            top, last = score + self.unknown, None
+            for length, piece, piece_id in reversed(beginning.pieces):
+                score = path[-length][2] + self.scores[piece]
                 # Of equals, the longest last piece.
-                if best[start] + score >= top:
-                    top, found = best[start] + score, start
-            best.append(top)
-            ids.append(self._without_piece(word, ids) if found is None else ids[found] + self.ids[word[found:end]])
-
-    def _merge_forward(self, word: str, ids: list[bytes], last: list[str]) -> None:
-        endings, stay_apart = self.endings, self.stay_apart
-        for end in range(len(ids), len(word) + 1):
-            pieces = []
-            for start in range(end - 1, -1, -1):
-                piece = word[start:end]
-                score = endings.get(piece, False)
-                if score is False:
-                    break
-                if score != NO_PIECE:
-                    pieces.append((start, piece))
-            for start, piece in reversed(pieces):
+                if score >= top:
+                    top, last = score, (piece_id, length)
+            path.append((*(last or (self._without_piece(char), 1)), top, beginning))
+
+    def _merge_forward(self, chars: str, path: list[tuple[bytes, int, str, Beginning]]) -> None:
+        stay_apart = self.stay_apart
+        for char in chars:
+            beginning = path[-1][3][char]
+            for length, piece, piece_id in beginning.pieces:
                 # One piece always fits, so the shortest needs no test.
-                if start == end - 1 or stay_apart(last[start], piece):
-                    ids.append(ids[start] + self.ids[piece])
-                    last.append(piece)
+                if length == 1 or stay_apart(path[-length][2], piece):
+                    path.append((piece_id, length, piece, beginning))
                     break
             else:
-                ids.append(self._without_piece(word, ids))
-                last.append(word[end - 1])
-
-    def _without_piece(self, word: str, ids: list[bytes]) -> bytes:
-        """Ids of the next prefix, whose last character has no piece."""
-        raw = word[len(ids) - 1].encode("utf-8")
-        return ids[-1] + (b"".join(self.bytes[b] for b in raw) if self.bytes else self.unknown_id)
+                path.append((self._without_piece(char), 1, char, beginning))
+
+    def _without_piece(self, char: str) -> bytes:
+        """Ids of a character that has no piece."""
+        return b"".join(self.bytes[b] for b in char.encode("utf-8")) if self.bytes else self.unknown_id
+
+    def _merges(self, piece: str) -> list[tuple[str, str, float]] | None:
+        """How the piece is merged from its characters, or None if it never is.
+
+        Before each merge and after the last: the first part, the last part, and
+        the score of the merge that is next.
+        """
+        parts, merges = list(piece), []
+        while True:
+            scores = [self.scores.get(a + b, NO_PIECE) for a, b in pairwise(parts)]
+            top = max(scores, default=NO_PIECE)
+            merges.append((parts[0], parts[-1], top))
+            if top == NO_PIECE:
+                return merges if len(parts) == 1 else None
+            at = scores.index(top)
+            parts[at] += parts.pop(at + 1)
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both ends with just these two pieces."""
-        parts, edge = [*left, *right], len(left) - 1
-        score = self.endings.get
-        scores = [score(a + b, NO_PIECE) for a, b in pairwise(parts)]
-        while scores:
-            top = max(scores)
-            at = scores.index(top)
-            if top == NO_PIECE:
-                break
-            if at == edge:
+        after = self.merges(right)
+        before = self.merges(left) if left else [("", "", NO_PIECE)]
+        if before is None or after is None:
+            return False
+        if not left:
+            return True
+        i = j = 0
+        while True:
+            (_, end, on_left), (start, _, on_right) = before[i], after[j]
+            across = self.scores.get(end + start, NO_PIECE)
+            # The best merge is next; of equals, the first in the text.
+            if across > on_left and across >= on_right:
                 return False
-            parts[at] += parts.pop(at + 1)
-            del scores[at]
-            if at:
-                scores[at - 1] = score(parts[at - 1] + parts[at], NO_PIECE)
-            if at < len(scores):
-                scores[at] = score(parts[at] + parts[at + 1], NO_PIECE)
-            edge -= at < edge
-        return parts == ([left, right] if left else [right])
+            if on_left == on_right == NO_PIECE:
+                return True
+            if on_left >= on_right:
+                i += 1
+            else:
+                j += 1
+
+    def _words(self, marked: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts in a row, and how many there are up to each text's end.
+
+        A word is a run of one kind of character with the marks before it.
+        """
+        none = np.empty(0, np.uint8)
+        kinds = np.concatenate([none, *(self.kinds[np.frombuffer(t.encode("utf-32-le"), "<u4")] for t in marked)])
+        before, after = kinds[:-1], kinds[1:]
+        starts = np.zeros(len(kinds) + 1, bool)
+        starts[1:-1] = (before != after) & ((before != _MARKED) | (after == _BREAK))
+        ends = np.cumsum([0, *map(len, marked)])
+        starts[ends] = True
+        raw = np.frombuffer("".join(marked).encode(), np.uint8)
+        # In UTF-8 all bytes of a character but the first begin with the bits 10.
+        in_bytes = np.append(raw & 0xC0 != 0x80, True)
+        in_bytes[in_bytes] = starts
+        places = np.flatnonzero(in_bytes)
+        words = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places), pa.py_buffer(raw))
+        return words, np.searchsorted(np.flatnonzero(starts), ends)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.words.join([self.split.findall(self.model.normalize(t)) for t in texts])
+        """Ids (little-endian, 32 bits) of each text."""
+        words, ends = self._words([self.model.normalize(t) for t in texts])
+        distinct = words.dictionary_encode()
+        ids = pa.array(self.words.encodings(distinct.dictionary.to_pylist()), pa.large_binary()).take(distinct.indices)
+        # The ids of a text's words lie next to each other.
+        _, places, raw = ids.buffers()
+        bounds = pa.py_buffer(np.frombuffer(places, np.int64)[ends])
+        encoded = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, bounds, raw]).to_pylist()
         return encoded if self.bytes else [self._one_unknown_per_run(ids) for ids in encoded]
 
     def _one_unknown_per_run(self, encoded: bytes) -> bytes:

@@ -21,16 +21,13 @@ class WordMemory:
         self._limit = limit
         self._known: dict[str, bytes] = {}
 
-    def join(self, texts: list[list[str]]) -> list[bytes]:
-        """The concatenated encodings of each text's words."""
-        wanted = set().union(*texts)
-        new = wanted - self._known.keys()
+    def encodings(self, words: list[str]) -> list[bytes]:
+        """The encoding of each of these distinct words."""
+        new = sorted(word for word in words if word not in self._known)
         if len(self._known) + len(new) > self._limit:
-            self._known = {word: self._known[word] for word in wanted - new}
-        words = sorted(new)
-        self._known.update(zip(words, self._encode(words), strict=True))
-        look_up = self._known.__getitem__
-        return [b"".join(map(look_up, words)) for words in texts]
+            self._known = {word: self._known[word] for word in words if word in self._known}
+        self._known.update(zip(new, self._encode(new), strict=True))
+        return [self._known[word] for word in words]
 
 
 def in_portions(texts: list[str], chars: int = 4_000_000) -> list[tuple[int, int]]:

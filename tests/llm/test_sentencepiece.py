@@ -50,3 +50,21 @@ def test_ids_equal_the_librarys(make_model):
     texts = ["", " ", "$$$", "a" * 99] + ["".join(draw.choices(ALPHABET, k=draw.randint(1, 40))) for _ in range(5000)]
     got = [np.frombuffer(ids, "<i4").tolist() for ids in PieceCodec(model).encode(texts)]
     assert got == library.encode(texts)
+
+
+def test_repeated_words_are_looked_up_once():
+    codec, asked = PieceCodec(unigram_model()), []
+    encodings = codec.words.encodings
+    codec.words.encodings = lambda words: asked.extend(words) or encodings(words)
+    ids = codec.encode(["ab abc ab", "", "ab"])
+    assert sorted(asked) == ["▁ab", "▁abc"]
+    assert ids[0] == ids[2] + codec.encode(["abc"])[0] + ids[2]
+
+
+def test_pairs_stay_apart_where_the_library_leaves_them_apart():
+    codec, draw = PieceCodec(merge_model()), random.Random(7)
+    first = [p for p in codec.ids if p[0] == "▁" and p[1:].isalpha() and p[1:].isascii()]
+    later = [p for p in codec.ids if p.isalpha() and p.isascii()]
+    for left, right in zip(draw.choices(first, k=5000), draw.choices(later, k=5000), strict=True):
+        merged = codec.model.encode(left[1:] + right, out_type=str)
+        assert codec.stay_apart(left, right) == (merged == [left, right])
