misspelt_keys: keys are looked up within two errors only if none is one error off

Symptom: 1213 CPU seconds per GB on 96,000 catalog keys, 133 MB shuffled and 220 MB read back.
Evidence: With ten times the data, 160 times as many pairs of texts met (26,000 and 4.2 million), most of them too far apart or not the closest; the search for missed keys also ran three times.
Fix: Keys are first looked up within one error, and only those without a target go on to two. Missed keys and targets are written once, and the join of entries is always shuffled, since entries take many times the room of the texts.
Effect: at 1 GB of input CPU 1046 -> 640 s, shuffle 2.01 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.15 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 453 -> 403 MB; at 6 GB of input CPU 4342 -> 2433 s, shuffle 13.39 -> 11.56 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.98 GB, longest task 71 -> 59 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 808 -> 578 s, shuffle 1.88 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.14 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 453 -> 394 MB.

@@ -4,14 +4,21 @@ Two texts within k errors share a text that each becomes by losing k characters
 fewer.  So every text is filed under all that it becomes that way, and only
 texts that meet there are compared.  Long texts are filed by their first
 characters, for which the same holds; a text never has more than 79 entries.
+
+Only the closest targets count, so keys are first looked up within one error, and
+those that found a target are not looked up within two.  The fuller a catalog, the
+more texts lie within two errors of a key, but the fewer keys get that far.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packwise.operators.key_repair import loose_text
+from packwise.session import materialize
 
 MAX_ERRORS = 2
 # Characters of a text that are filed.
@@ -24,12 +31,22 @@ def _one_less(text: Column) -> Column:
     return F.transform(places, lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.lit(_FILED))))
 
 
-def _filed(texts: DataFrame, name: str) -> DataFrame:
+def _filed(texts: DataFrame, name: str, errors: int) -> DataFrame:
     """``texts`` with a hash of each entry that column ``name`` is filed under."""
     start = F.substring(name, 1, _FILED)
-    once = texts.withColumn("_once", F.array_distinct(F.concat(F.array(start), _one_less(start))))
-    twice = F.array_distinct(F.concat("_once", F.flatten(F.transform("_once", _one_less))))
-    return once.withColumn("entry", F.explode(F.transform(twice, lambda t: F.xxhash64(t)))).drop("_once")
+    filed = texts.withColumn("_less", F.array(start))
+    for _ in range(errors):
+        filed = filed.withColumn("_less", F.array_distinct(F.concat("_less", F.flatten(F.transform("_less", _one_less)))))
+    return filed.withColumn("entry", F.explode(F.transform("_less", lambda t: F.xxhash64(t)))).drop("_less")
+
+
+def _within(keys: DataFrame, known: DataFrame, errors: int) -> DataFrame:
+    """Pairs (loose_key, loose_target, distance) of different texts within ``errors``."""
+    # A text's entries take many times its room, which sizes measured before don't show.
+    # So neither side is ever broadcast.
+    met = _filed(keys, "loose_key", errors).hint("merge").join(_filed(known, "loose_target", errors), "entry")
+    near = met.withColumn("distance", F.levenshtein("loose_key", "loose_target", errors)).filter("distance > 0")
+    return near.select("loose_key", "loose_target", "distance").distinct()
 
 
 def misspelt_keys(kind: str, uses: DataFrame, targets: DataFrame) -> DataFrame:
@@ -39,17 +56,21 @@ def misspelt_keys(kind: str, uses: DataFrame, targets: DataFrame) -> DataFrame:
     distance counts the characters to insert, delete or replace, again apart from case and
     white space; keys without a target within two are left out.
     """
-    targets = targets.distinct().withColumn("loose_target", loose_text("target"))
+    targets = materialize(targets.distinct().withColumn("loose_target", loose_text("target")), "key-targets")
     known = targets.select("loose_target").distinct()
-    missed = uses.withColumn("loose_key", loose_text("key_text")).join(
-        known, F.col("loose_key") == F.col("loose_target"), "left_anti"
+    missed = materialize(
+        uses.withColumn("loose_key", loose_text("key_text")).join(
+            known, F.col("loose_key") == F.col("loose_target"), "left_anti"
+        ),
+        "missed-keys",
     )
-    keys = missed.select("loose_key").distinct()
-    met = _filed(keys, "loose_key").join(_filed(known, "loose_target"), "entry").select("loose_key", "loose_target").distinct()
-    near = met.withColumn("distance", F.levenshtein("loose_key", "loose_target", MAX_ERRORS)).filter("distance > 0")
-    closest = near.groupBy("loose_key").agg(F.min("distance").alias("distance"))
+    left = missed.select("loose_key").distinct()
+    closest = []
+    for errors in range(1, MAX_ERRORS + 1):
+        closest.append(materialize(_within(left, known, errors), "near-keys"))
+        left = left.join(closest[-1], "loose_key", "left_anti")
     return (
-        near.join(closest, ["loose_key", "distance"])
+        reduce(DataFrame.union, closest)
         .join(missed, "loose_key")
         .join(targets, "loose_target")
         .select(F.lit(kind).alias("kind"), "key_text", "target", "distance", "uses")

@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+from packwise.operators import misspelt_keys as misspelt
 from packwise.operators.market_overlap import market_overlap, style_summaries
 from packwise.operators.misspelt_keys import misspelt_keys
 
@@ -42,6 +43,23 @@ def test_misspelt_keys_equal_all_pairs(spark):
     assert set(map(tuple, got.collect())) == expected
 
 
+def test_keys_one_error_off_are_not_looked_up_within_two(spark, monkeypatch):
+    looked_up, filed = {}, misspelt._filed
+
+    def noted(texts, name, errors):
+        if name == "loose_key":
+            looked_up[errors] = {row[0] for row in texts.select(name).collect()}
+        return filed(texts, name, errors)
+
+    monkeypatch.setattr(misspelt, "_filed", noted)
+    uses = spark.createDataFrame([("100-1", 3), ("109-x", 4), (" 100-1", 5), (None, 6)], "key_text string, uses long")
+    targets = spark.createDataFrame([("100-2",), ("100-2",), ("100-X",), ("199-1",), (None,)], "target string")
+    got = sorted(map(tuple, misspelt_keys("k", uses, targets).collect()))
+    pairs = [("100-1", "100-2", 3), ("100-1", "100-X", 3), (" 100-1", "100-2", 5), (" 100-1", "100-X", 5), ("109-x", "100-X", 4)]
+    assert got == sorted(("k", key, target, 1, n) for key, target, n in pairs)
+    assert looked_up == {1: {"100-1", "109-x", None}, 2: {None}}
+
+
 def test_market_sets_equal_exact_counts(spark):
     pick = random.Random(2)
     rows = [(pick.choice("AB"), pick.choice(["X", "Y", "Z"]), pick.choice([None, *map(str, range(40))]), pick.choice([0, 12])) for _ in range(150)]
